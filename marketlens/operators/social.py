@@ -74,21 +74,35 @@ def _is_caps(word: Column) -> Column:
     return (F.upper(word) == word) & (F.lower(word) != word)
 
 
-def _token_context(words: Column, lowered: Column, mixed_case: Column, but_at: Column) -> Column:
+def _booster_value(word: Column) -> Column:
+    """+1 for an intensifier, -1 for a dampener, 0 otherwise."""
+    return F.when(_in(BOOSTERS_UP, word), 1.0).when(_in(BOOSTERS_DOWN, word), -1.0).otherwise(0.0)
+
+
+def _is_negation(word: Column) -> Column:
+    """A negation word, or any contraction ending in n't."""
+    plain = _plain(word)
+    return F.coalesce(_in(NEGATIONS, plain) | (plain.endswith("nt") & word.contains("'")), F.lit(False))
+
+
+def _token_context(words: Column, lowered: Column, mixed_case: Column, but_at: Column,
+                   boosters: Column, negations: Column) -> Column:
     """Per token: its lower-case form and the multiplicative/additive context
-    the lexicon valence needs (negation, intensifiers, caps, "but")."""
+    the lexicon valence needs (negation, intensifiers, caps, "but").
 
+    ``boosters`` and ``negations`` hold each token's own booster value and
+    negation flag, so every token looks at its three predecessors by index
+    instead of re-testing their text: the work per comment stays linear in
+    its length.  All arguments must be column references, not expressions,
+    or the lambda would re-evaluate a whole-array expression per token."""
     def ctx(w, i):
-        prev = [F.when(i >= d, F.element_at(lowered, i - d + 1)) for d in (1, 2, 3)]
         boost = F.lit(0.0)
-        for d, word in enumerate(prev):
-            step = BOOST * BOOST_DECAY[d]
-            boost = boost + F.when(_in(BOOSTERS_UP, word), step).when(_in(BOOSTERS_DOWN, word), -step).otherwise(0.0)
         negated = F.lit(False)
-        for word in prev:
-            plain = _plain(word)
-            negated = negated | F.coalesce(_in(NEGATIONS, plain) | plain.endswith("nt") & word.contains("'"),
-                                           F.lit(False))
+        for d in (1, 2, 3):
+            back = i - d + 1
+            boost = boost + F.coalesce(F.when(i >= d, F.element_at(boosters, back)), F.lit(0.0)) * (
+                BOOST * BOOST_DECAY[d - 1])
+            negated = negated | F.coalesce(F.when(i >= d, F.element_at(negations, back)), F.lit(False))
         pos = i + 1
         but_scale = (F.when(but_at == 0, 1.0).when(pos < but_at, BUT_BEFORE)
                      .when(pos > but_at, BUT_AFTER).otherwise(1.0))
@@ -123,11 +137,18 @@ def comment_polarity(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
         *COMMENT_KEYS, F.col("body").isNull().alias("_null_body"),
         (F.length(body) - F.length(F.regexp_replace(body, "!", ""))).alias("_bangs"),
         comment_tokens(F.col("body")).alias("_w"))
-    lowered = F.transform("_w", F.lower)
-    mixed = F.exists("_w", _is_caps) & ~F.forall("_w", lambda w: _is_caps(w) | (F.lower(w) == F.upper(w)))
-    context = _token_context(F.col("_w"), lowered, mixed, F.array_position(lowered, "but"))
-    with_ctx = prepared.select(*COMMENT_KEYS, "_null_body", "_bangs",
-                               F.posexplode_outer(context).alias("_pos", "_t"))
+    lowered = prepared.select(*COMMENT_KEYS, "_null_body", "_bangs", "_w", F.transform("_w", F.lower).alias("_l"))
+    per_token = lowered.select(
+        *COMMENT_KEYS, "_null_body", "_bangs", "_w", "_l",
+        (F.exists("_w", _is_caps) & ~F.forall("_w", lambda w: _is_caps(w) | (F.lower(w) == F.upper(w))))
+        .alias("_mixed"),
+        F.array_position("_l", "but").alias("_but"),
+        F.transform("_l", _booster_value).alias("_boost"),
+        F.transform("_l", _is_negation).alias("_neg"))
+    context = _token_context(F.col("_w"), F.col("_l"), F.col("_mixed"), F.col("_but"), F.col("_boost"),
+                             F.col("_neg"))
+    with_ctx = per_token.select(*COMMENT_KEYS, "_null_body", "_bangs",
+                                F.posexplode_outer(context).alias("_pos", "_t"))
     lex = lexicon.select(F.lower("token").alias("_tok"), F.col("valence").cast("double").alias("_valence"))
     joined = with_ctx.join(lex, F.col("_t.token") == F.col("_tok"), "left")
     copies = F.count(F.when(F.coalesce(F.col("_pos"), F.lit(0)) == 0, 1))
