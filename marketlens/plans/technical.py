@@ -60,6 +60,115 @@ FROM s
 """
 
 
+def _smooth_sql(name: str, source: str, n: int, a: str) -> str:
+    """``smooth(x, n, a)`` as a recursive CTE over ``source(symbol, k, x)``
+    (k = 1, 2, ... per symbol): the mean of the first n values at k = n,
+    then ``s + a * (x - s)`` for each next k."""
+    return f"""
+{name} AS (
+  SELECT symbol, k, s FROM (
+    SELECT symbol, {n} AS k, avg(x) AS s, count(*) AS c FROM {source} WHERE k <= {n} GROUP BY symbol)
+  WHERE c = {n}
+  UNION ALL
+  SELECT r.symbol, r.k + 1, r.s + {a} * (q.x - r.s)
+  FROM {name} r JOIN {source} q ON q.symbol = r.symbol AND q.k = r.k + 1)"""
+
+
+_OPENS_CTE = "WITH RECURSIVE" + CLEAN_BARS_CTE + """,
+src AS MATERIALIZED (
+  SELECT symbol, date, row_number() OVER (PARTITION BY symbol ORDER BY date) AS k, open AS x
+  FROM clean WHERE open IS NOT NULL)"""
+
+
+def _ema_sql(n: int) -> str:
+    return _OPENS_CTE + "," + _smooth_sql("e", "src", n, f"(2.0 / {n + 1})") + f"""
+SELECT c.symbol, c.date, e.s AS ema{n}
+FROM clean c LEFT JOIN src q ON q.symbol = c.symbol AND q.date = c.date
+LEFT JOIN e ON e.symbol = q.symbol AND e.k = q.k
+"""
+
+
+EMA50_SQL = _ema_sql(50)
+EMA100_SQL = _ema_sql(100)
+EMA200_SQL = _ema_sql(200)
+
+# MACD: EMA12 - EMA26 from row 26; the signal smooths the MACD values
+# (renumbered from row 26) over 9 with a = 0.2, so it starts at row 34.
+MACD_SQL = (_OPENS_CTE + "," + _smooth_sql("e12", "src", 12, "(2.0 / 13)") + ","
+            + _smooth_sql("e26", "src", 26, "(2.0 / 27)") + """,
+m AS MATERIALIZED (
+  SELECT e26.symbol, e26.k, e12.s - e26.s AS v FROM e26 JOIN e12 ON e12.symbol = e26.symbol AND e12.k = e26.k),
+mv AS MATERIALIZED (SELECT symbol, k - 25 AS k, v AS x FROM m),""" + _smooth_sql("sig", "mv", 9, "0.2") + """
+SELECT c.symbol, c.date, m.v AS macd, sig.s AS macd_signal, m.v - sig.s AS macd_hist
+FROM clean c LEFT JOIN src q ON q.symbol = c.symbol AND q.date = c.date
+LEFT JOIN m ON m.symbol = q.symbol AND m.k = q.k
+LEFT JOIN sig ON sig.symbol = q.symbol AND sig.k + 25 = q.k
+""")
+
+# ADXR (n = 10): directional movement and true range from row 2, each
+# smoothed with a = 1/n; DX from the smoothed DIs; ADX smooths DX; ADXR
+# averages ADX with its value n - 1 rows back.  Zero denominators give 0.
+ADXR_SQL = "WITH RECURSIVE" + CLEAN_BARS_CTE + """,
+src AS MATERIALIZED (
+  SELECT symbol, date, row_number() OVER w AS k, high, low, close,
+         lag(high) OVER w AS ph, lag(low) OVER w AS pl, lag(close) OVER w AS pc
+  FROM clean WHERE high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+  WINDOW w AS (PARTITION BY symbol ORDER BY date)),
+dm AS MATERIALIZED (
+  SELECT symbol, k - 1 AS k,
+         CASE WHEN high - ph > pl - low AND high - ph > 0 THEN high - ph ELSE 0 END AS pdm,
+         CASE WHEN pl - low > high - ph AND pl - low > 0 THEN pl - low ELSE 0 END AS mdm,
+         greatest(high - low, abs(high - pc), abs(low - pc)) AS tr
+  FROM src WHERE k >= 2),
+xp AS MATERIALIZED (SELECT symbol, k, pdm AS x FROM dm),
+xm AS MATERIALIZED (SELECT symbol, k, mdm AS x FROM dm),
+xt AS MATERIALIZED (SELECT symbol, k, tr AS x FROM dm),""" + _smooth_sql("sp", "xp", 10, "0.1") + "," + \
+    _smooth_sql("sm", "xm", 10, "0.1") + "," + _smooth_sql("st", "xt", 10, "0.1") + """,
+di AS MATERIALIZED (
+  SELECT sp.symbol, sp.k,
+         CASE WHEN st.s = 0 THEN 0 ELSE 100 * sp.s / st.s END AS pdi,
+         CASE WHEN st.s = 0 THEN 0 ELSE 100 * sm.s / st.s END AS mdi
+  FROM sp JOIN sm ON sm.symbol = sp.symbol AND sm.k = sp.k JOIN st ON st.symbol = sp.symbol AND st.k = sp.k),
+dx AS MATERIALIZED (
+  SELECT symbol, k - 9 AS k, CASE WHEN pdi + mdi = 0 THEN 0 ELSE 100 * abs(pdi - mdi) / (pdi + mdi) END AS x
+  FROM di),""" + _smooth_sql("adx", "dx", 10, "0.1") + """,
+adx_rows AS MATERIALIZED (SELECT symbol, k + 10 AS k, s AS adx FROM adx),
+adxr AS (
+  SELECT a.symbol, a.k, (a.adx + b.adx) / 2 AS adxr
+  FROM adx_rows a JOIN adx_rows b ON b.symbol = a.symbol AND b.k = a.k - 9)
+SELECT c.symbol, c.date, adxr.adxr
+FROM clean c LEFT JOIN src q ON q.symbol = c.symbol AND q.date = c.date
+LEFT JOIN adxr ON adxr.symbol = q.symbol AND adxr.k = q.k
+"""
+
+# Stochastic RSI (n = 10 on closes): gains and losses from row 2 smoothed
+# with a = 1/n give RSI from row 11; FastK ranges RSI over its last six
+# values (from row 16); FastD smooths FastK over 3 with a = 0.5 (row 18).
+STOCH_RSI_SQL = "WITH RECURSIVE" + CLEAN_BARS_CTE + """,
+src AS MATERIALIZED (
+  SELECT symbol, date, row_number() OVER w AS k, close, lag(close) OVER w AS pc
+  FROM clean WHERE close IS NOT NULL WINDOW w AS (PARTITION BY symbol ORDER BY date)),
+xg AS MATERIALIZED (SELECT symbol, k - 1 AS k, greatest(close - pc, 0) AS x FROM src WHERE k >= 2),
+xl AS MATERIALIZED (SELECT symbol, k - 1 AS k, greatest(pc - close, 0) AS x FROM src WHERE k >= 2),""" + \
+    _smooth_sql("gs", "xg", 10, "0.1") + "," + _smooth_sql("ls", "xl", 10, "0.1") + """,
+rsi AS MATERIALIZED (
+  SELECT gs.symbol, gs.k + 1 AS k, CASE WHEN gs.s + ls.s = 0 THEN 0 ELSE 100 * gs.s / (gs.s + ls.s) END AS rsi
+  FROM gs JOIN ls ON ls.symbol = gs.symbol AND ls.k = gs.k),
+fk AS MATERIALIZED (
+  SELECT symbol, k,
+         CASE WHEN count(*) OVER w6 = 6 THEN
+           CASE WHEN max(rsi) OVER w6 = min(rsi) OVER w6 THEN 0
+                ELSE 100 * (rsi - min(rsi) OVER w6) / (max(rsi) OVER w6 - min(rsi) OVER w6) END END AS fast_k
+  FROM rsi WINDOW w6 AS (PARTITION BY symbol ORDER BY k ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)),
+xk AS MATERIALIZED (SELECT symbol, k - 15 AS k, fast_k AS x FROM fk WHERE k >= 16),""" + \
+    _smooth_sql("fd", "xk", 3, "0.5") + """
+SELECT c.symbol, c.date, fk.fast_k, fd.s AS fast_d
+FROM clean c LEFT JOIN src q ON q.symbol = c.symbol AND q.date = c.date
+LEFT JOIN fk ON fk.symbol = q.symbol AND fk.k = q.k
+LEFT JOIN fd ON fd.symbol = q.symbol AND fd.k + 15 = q.k
+"""
+
+
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bar_src.clean_bars(Tables(spark, tables_dir).daily_bars)
 
