@@ -169,6 +169,93 @@ LEFT JOIN fd ON fd.symbol = q.symbol AND fd.k + 15 = q.k
 """
 
 
+# The nine indicator series left-joined onto SMA by (symbol, date).
+TECHNICAL_JOIN_SQL = f"""
+SELECT s.date, s.symbol, s.sma, w.wma, e50.ema50, e100.ema100, e200.ema200, m.macd, m.macd_signal, m.macd_hist,
+       a.adxr, k.fast_k, k.fast_d, o.obv
+FROM ({SMA_SQL}) s
+LEFT JOIN ({WMA_SQL}) w ON w.symbol = s.symbol AND w.date = s.date
+LEFT JOIN ({EMA50_SQL}) e50 ON e50.symbol = s.symbol AND e50.date = s.date
+LEFT JOIN ({EMA100_SQL}) e100 ON e100.symbol = s.symbol AND e100.date = s.date
+LEFT JOIN ({EMA200_SQL}) e200 ON e200.symbol = s.symbol AND e200.date = s.date
+LEFT JOIN ({MACD_SQL}) m ON m.symbol = s.symbol AND m.date = s.date
+LEFT JOIN ({ADXR_SQL}) a ON a.symbol = s.symbol AND a.date = s.date
+LEFT JOIN ({STOCH_RSI_SQL}) k ON k.symbol = s.symbol AND k.date = s.date
+LEFT JOIN ({OBV_SQL}) o ON o.symbol = s.symbol AND o.date = s.date
+"""
+
+_SNAPSHOT_VALUES = ("sma", "wma", "ema50", "ema100", "ema200", "macd", "macd_signal", "macd_hist", "adxr",
+                    "fast_k", "fast_d", "obv")
+
+# Per symbol over its ten newest rows: last and previous value of each
+# indicator, min and max of SMA and WMA.
+INDICATOR_SNAPSHOT_SQL = f"""
+WITH tj AS ({TECHNICAL_JOIN_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn FROM tj)
+SELECT symbol, {", ".join(f"max(CASE WHEN rn = 1 THEN {c} END) AS last_{c}, max(CASE WHEN rn = 2 THEN {c} END) AS prev_{c}"
+                          for c in _SNAPSHOT_VALUES)},
+       min(sma) AS min_sma, max(sma) AS max_sma, min(wma) AS min_wma, max(wma) AS max_wma
+FROM r WHERE rn <= 10 GROUP BY symbol
+"""
+
+
+def _slope_rule_sql(c: str) -> str:
+    return f"""CASE WHEN last_{c} < prev_{c} THEN CASE WHEN min_{c} = 0 THEN NULL ELSE 50 + 50 * last_{c} / min_{c} END
+            WHEN last_{c} > prev_{c} THEN CASE WHEN last_{c} = 0 THEN NULL ELSE 50 - 50 * max_{c} / last_{c} END
+            ELSE 50 END"""
+
+
+def _ema_rule_sql() -> str:
+    a, b, c = "last_ema50", "last_ema100", "last_ema200"
+    up = {n: f"coalesce(last_ema{n} > prev_ema{n}, false)" for n in (50, 100, 200)}
+    down = {n: f"coalesce(last_ema{n} < prev_ema{n}, false)" for n in (50, 100, 200)}
+    return f"""CASE WHEN {a} IS NULL OR {b} IS NULL OR {c} IS NULL THEN NULL
+            WHEN {up[50]} AND {up[100]} AND {up[200]} THEN 100
+            WHEN {down[50]} AND {down[100]} AND {down[200]} THEN 0
+            WHEN {up[50]} AND {up[200]} THEN 50 + 25 * {b} / {a} + 25 * {b} / {c}
+            WHEN {up[100]} AND {up[200]} THEN 50 + 25 * {a} / {b} + 25 * {a} / {c}
+            WHEN {up[50]} AND {up[100]} THEN 50 + 25 * {c} / {a} + 25 * {c} / {b}
+            WHEN {up[50]} THEN 50 + 33.33 * {b} / {a} + 33.33 * {c} / {a}
+            WHEN {up[100]} THEN 50 + 33.33 * {a} / {b} + 33.33 * {c} / {b}
+            ELSE 50 + 33.33 * {a} / {c} + 33.33 * {b} / {c} END"""
+
+
+_SCORE_RULES = {
+    "sma_score": _slope_rule_sql("sma"),
+    "ema_score": _ema_rule_sql(),
+    "wma_score": _slope_rule_sql("wma"),
+    "macd_score": """CASE WHEN last_macd > last_macd_signal AND last_macd_hist > 0 THEN 100
+            WHEN last_macd < last_macd_signal AND last_macd_hist < 0 THEN 0 ELSE 50 END""",
+    "adxr_score": "CASE WHEN last_adxr > 25 THEN 100 WHEN last_adxr < 20 THEN 0 ELSE 50 END",
+    "stoch_rsi_score": "CASE WHEN last_fast_k > last_fast_d THEN 100 WHEN last_fast_k < last_fast_d THEN 0 ELSE 50 END",
+    "obv_score": "CASE WHEN last_obv > prev_obv THEN 100 WHEN last_obv < prev_obv THEN 0 ELSE 50 END",
+}
+# Weights of the seven scores in the technical score.
+_SCORE_WEIGHTS = {"sma_score": 0.15, "ema_score": 0.25, "wma_score": 0.10, "macd_score": 0.15,
+                  "adxr_score": 0.10, "stoch_rsi_score": 0.15, "obv_score": 0.10}
+
+_SCORES_CTE = f"""
+WITH snap AS ({INDICATOR_SNAPSHOT_SQL}),
+scores AS (SELECT symbol, {", ".join(f"CAST({rule} AS DOUBLE) AS {name}" for name, rule in _SCORE_RULES.items())}
+           FROM snap)"""
+
+
+def _score_sql(name: str) -> str:
+    return _SCORES_CTE + f"\nSELECT symbol, {name} FROM scores\n"
+
+
+SMA_SCORE_SQL = _score_sql("sma_score")
+EMA_SCORE_SQL = _score_sql("ema_score")
+WMA_SCORE_SQL = _score_sql("wma_score")
+MACD_SCORE_SQL = _score_sql("macd_score")
+ADXR_SCORE_SQL = _score_sql("adxr_score")
+STOCH_RSI_SCORE_SQL = _score_sql("stoch_rsi_score")
+OBV_SCORE_SQL = _score_sql("obv_score")
+TECHNICAL_SCORE_SQL = _SCORES_CTE + f"""
+SELECT symbol, {" + ".join(f"{w} * {name}" for name, w in _SCORE_WEIGHTS.items())} AS technical_score FROM scores
+"""
+
+
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bar_src.clean_bars(Tables(spark, tables_dir).daily_bars)
 
