@@ -20,6 +20,15 @@ HIGH_WATER_MARK_SQL = "WITH" + CLEAN_BARS_CTE + "\nSELECT max(date) AS max_date
 CLOSE_HISTORY_BACKFILL_SQL = "WITH" + CLEAN_BARS_CTE + \
     "\nSELECT date, symbol, close FROM clean WHERE date >= DATE '2018-01-01'"
 
+WATCHLIST_CLOSES_SQL = "WITH" + CLEAN_BARS_CTE + ", w AS (" + screen.VOLUME_SCREEN_JOB_SQL + """)
+SELECT c.symbol, c.date, c.close FROM clean c JOIN w ON w.symbol = c.symbol
+"""
+
+WATCHLIST_CLOSES_EXPORT_SQL = "WITH h AS (" + CLOSE_HISTORY_BACKFILL_SQL + "), w AS (" + \
+    screen.VOLUME_SCREEN_JOB_SQL + """)
+SELECT h.symbol, h.date, h.close FROM h JOIN w ON w.symbol = h.symbol
+"""
+
 _DELTA_CTE = """
 d AS (
   SELECT batch_id, date, upper(trim(ticker)) AS symbol,

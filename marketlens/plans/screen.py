@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import screen as ops
-from marketlens.plans.sql import CLEAN_BARS_CTE
+from marketlens.plans.sql import CLEAN_BARS_CTE, NEWEST_PAGE_CTE, UNIVERSE_CTE, screen_page_cte
 from marketlens.session import job_path
 from marketlens.sources import bars as bar_src
 from marketlens.sources import html as html_src
@@ -32,6 +32,25 @@ SELECT DATE '2026-11-30' AS date, symbol, surge AS volume_increase,
 FROM s QUALIFY rank <= 10
 """
 
+UNIVERSE_FROM_HTML_SQL = "WITH" + UNIVERSE_CTE + "\nSELECT page_id, fetched_at, symbol FROM universe\n"
+
+PRICE_SCAN_SQL = "WITH" + CLEAN_BARS_CTE + "," + UNIVERSE_CTE + "," + NEWEST_PAGE_CTE + """
+SELECT symbol, date, open, high, low, close, volume, dividend_amount, split_coefficient, loaded_at
+FROM clean
+WHERE date >= DATE '2018-01-01' AND date < DATE '2026-12-01'
+  AND symbol IN (SELECT symbol FROM universe WHERE page_id = (SELECT page_id FROM newest_page))
+"""
+
+VOLUME_SCREEN_JOB_SQL = "WITH" + UNIVERSE_CTE + "," + screen_page_cte("2026-11-30") + """,
+s AS (""" + VOLUME_SURGE_SQL + """)
+SELECT DATE '2026-11-30' AS date, symbol, surge AS volume_increase,
+       CAST(row_number() OVER (ORDER BY surge DESC, symbol) AS INTEGER) AS rank
+FROM s WHERE symbol IN (SELECT symbol FROM universe WHERE page_id = (SELECT page_id FROM screen_page))
+QUALIFY rank <= 10
+"""
+
+WATCHLIST_SCAN_SQL = "SELECT symbol FROM (" + VOLUME_SCREEN_JOB_SQL + ") ORDER BY rank LIMIT 10\n"
+
 CLOSE_HISTORY_SQL = "WITH" + CLEAN_BARS_CTE + "\nSELECT date, symbol, close FROM clean"
 
 LATEST_ROWS_SQL = "WITH" + CLEAN_BARS_CTE + """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import social as so
+from marketlens.plans.sql import NEWEST_PAGE_CTE, UNIVERSE_CTE
 from marketlens.session import job_path
 from marketlens.sources import html as html_src
 from marketlens.sources.sinks import table_replace
@@ -18,6 +19,18 @@ LATEST_COMMENT_SQL = """
 SELECT post_id, max(created_utc) AS latest_comment_utc, to_timestamp(max(created_utc)) AS latest_comment_at
 FROM post_comments GROUP BY post_id"""
 
+# Posts created in the 24 hours before the end of 2026-12-31 (UTC) naming a
+# member of the newest page: runs of letters, digits and dots, upper-cased.
+POST_MENTIONS_SQL = "WITH" + UNIVERSE_CTE + "," + NEWEST_PAGE_CTE + r""",
+recent AS (
+  SELECT post_id, coalesce(title, '') || ' ' || coalesce(body, '') AS text FROM social_posts
+  WHERE created_utc >= epoch(TIMESTAMPTZ '2027-01-01 00:00:00+00') - 86400
+    AND created_utc < epoch(TIMESTAMPTZ '2027-01-01 00:00:00+00')),
+tokens AS (SELECT DISTINCT post_id, upper(unnest(regexp_extract_all(text, '[\p{L}\p{Nd}.]+'))) AS symbol FROM recent)
+SELECT post_id, symbol FROM tokens
+WHERE symbol IN (SELECT symbol FROM universe WHERE page_id = (SELECT page_id FROM newest_page))
+"""
+
 TIMELINE_ROWS_SQL = """
 WITH own AS (
   SELECT * FROM social_posts WHERE platform = 'microblog' AND author = 'value_desk35'
