@@ -225,3 +225,16 @@ SELECT symbol, fiscal_date,
        100 * (0.20 * (1 - pe_ratio) + 0.15 * (1 - debt_to_equity) + 0.15 * return_on_equity
               + 0.10 * current_ratio + 0.15 * gross_margin + 0.10 * quick_ratio + 0.15 * eps) AS fundamental_score
 FROM s"""
+
+# The fundamental mart as the job writes it: statement measures, ratios,
+# overview figures and the score on min-max-scaled inputs.
+FUNDAMENTAL_SCORE_JOB_SQL = _MART_CTE + """
+SELECT j.symbol, j.fiscal_date, j.totalLiabilities AS total_liabilities,
+       j.totalShareholderEquity AS total_shareholder_equity, j.totalCurrentAssets AS total_current_assets,
+       j.totalCurrentLiabilities AS total_current_liabilities, j.inventory, j.netIncome AS net_income,
+       j.grossProfit AS gross_profit, j.totalRevenue AS total_revenue,
+       m.debt_to_equity, m.return_on_equity, m.current_ratio, m.gross_margin, m.quick_ratio, m.pe_ratio, m.eps,
+       100 * (0.20 * (1 - s.pe_ratio) + 0.15 * (1 - s.debt_to_equity) + 0.15 * s.return_on_equity
+              + 0.10 * s.current_ratio + 0.15 * s.gross_margin + 0.10 * s.quick_ratio + 0.15 * s.eps)
+         AS fundamental_score
+FROM j JOIN m USING (symbol, fiscal_date) JOIN s USING (symbol, fiscal_date)"""

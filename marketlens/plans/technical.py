@@ -256,6 +256,40 @@ SELECT symbol, {" + ".join(f"{w} * {name}" for name, w in _SCORE_WEIGHTS.items()
 """
 
 
+# The watchlist's ten newest rows per symbol (indicators on the whole
+# history) and the technical score of those rows on each of them.
+_WATCHLIST_ROWS_CTE = f"""
+WITH tj AS ({TECHNICAL_JOIN_SQL}),
+w AS ({screen.VOLUME_SCREEN_JOB_SQL}),
+rows_ AS (
+  SELECT tj.* FROM tj WHERE tj.symbol IN (SELECT symbol FROM w)
+  QUALIFY row_number() OVER (PARTITION BY tj.symbol ORDER BY tj.date DESC) <= 10),
+r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn FROM rows_),
+snap AS (
+  SELECT symbol, {", ".join(f"max(CASE WHEN rn = 1 THEN {c} END) AS last_{c}, max(CASE WHEN rn = 2 THEN {c} END) AS prev_{c}"
+                            for c in _SNAPSHOT_VALUES)},
+         min(sma) AS min_sma, max(sma) AS max_sma, min(wma) AS min_wma, max(wma) AS max_wma
+  FROM r GROUP BY symbol),
+scores AS (SELECT symbol, {", ".join(f"CAST({rule} AS DOUBLE) AS {name}" for name, rule in _SCORE_RULES.items())}
+           FROM snap),
+total AS (SELECT symbol, {" + ".join(f"{w} * {name}" for name, w in _SCORE_WEIGHTS.items())} AS technical_score
+          FROM scores)"""
+
+ATTACH_SCORE_SQL = _WATCHLIST_ROWS_CTE + """
+SELECT rows_.symbol, rows_.date,
+       CASE WHEN total.symbol IS NULL THEN 0.0 ELSE total.technical_score END AS score
+FROM rows_ LEFT JOIN total ON total.symbol = rows_.symbol
+"""
+
+TECHNICAL_SCORE_JOB_SQL = "WITH" + CLEAN_BARS_CTE + ", mart AS (" + _WATCHLIST_ROWS_CTE + """
+SELECT rows_.*, total.technical_score FROM rows_ LEFT JOIN total ON total.symbol = rows_.symbol)
+SELECT mart.date, mart.symbol, mart.sma, mart.wma, mart.ema50, mart.ema100, mart.ema200, mart.macd,
+       mart.macd_signal, mart.macd_hist, mart.adxr, mart.fast_k, mart.fast_d, mart.obv, c.open, c.high, c.low,
+       c.close, c.volume, c.dividend_amount, c.split_coefficient, mart.technical_score
+FROM mart JOIN clean c ON c.symbol = mart.symbol AND c.date = mart.date
+"""
+
+
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bar_src.clean_bars(Tables(spark, tables_dir).daily_bars)
 
