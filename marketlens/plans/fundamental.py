@@ -238,3 +238,20 @@ SELECT j.symbol, j.fiscal_date, j.totalLiabilities AS total_liabilities,
               + 0.10 * s.current_ratio + 0.15 * s.gross_margin + 0.10 * s.quick_ratio + 0.15 * s.eps)
          AS fundamental_score
 FROM j JOIN m USING (symbol, fiscal_date) JOIN s USING (symbol, fiscal_date)"""
+
+# Every cell of every annual report in the parseable payloads, the report
+# index counting from 0: 'None' and '-' become -1, other text its number.
+CLEAN_SENTINELS_SQL = """
+WITH p AS (SELECT payload_id, payload::JSON AS doc FROM statement_payloads WHERE json_valid(payload)),
+r AS (
+  SELECT payload_id, doc -> 'annualReports' AS reps,
+         unnest(range(CAST(json_array_length(doc -> 'annualReports') AS BIGINT))) AS report_index
+  FROM p WHERE json_type(doc -> 'annualReports') = 'ARRAY'),
+c AS (
+  SELECT payload_id, report_index, reps -> CAST(report_index AS INTEGER) AS rep,
+         unnest(json_keys(reps -> CAST(report_index AS INTEGER))) AS field
+  FROM r),
+t AS (SELECT payload_id, report_index, field, json_extract_string(rep, '$."' || field || '"') AS text FROM c)
+SELECT payload_id, CAST(report_index AS INTEGER) AS report_index, field,
+       CASE WHEN text IN ('None', '-') THEN -1.0 ELSE TRY_CAST(text AS DOUBLE) END AS value
+FROM t"""
