@@ -29,6 +29,9 @@ WATCHLIST_CLOSES_EXPORT_SQL = "WITH h AS (" + CLOSE_HISTORY_BACKFILL_SQL + "), w
 SELECT h.symbol, h.date, h.close FROM h JOIN w ON w.symbol = h.symbol
 """
 
+# What the news-text export reads back: the projected rows unchanged.
+CSV_EXPORT_SQL = "SELECT article_id, query_symbol, title, summary FROM news_articles\n"
+
 _DELTA_CTE = """
 d AS (
   SELECT batch_id, date, upper(trim(ticker)) AS symbol,
