@@ -104,7 +104,11 @@ def price_scan(spark: SparkSession, tables_dir: str, start: str = "2018-01-01",
     t = Tables(spark, tables_dir)
     universe = html_src.latest_universe(t.index_pages)
     cols = ["symbol", "date", *bar_src.BAR_MEASURES, "loaded_at"]
-    return bar_src.price_scan(bar_src.clean_bars(t.daily_bars), universe, start, end).select(*cols)
+    # The date range bounds the raw rows before de-duplication (equal, as it
+    # keeps one row per date), so the scan skips bars outside it.
+    in_range = (F.col("date") >= F.lit(start).cast("date")) & (F.col("date") < F.lit(end).cast("date"))
+    landed = t.daily_bars.where(in_range)
+    return bar_src.price_scan(bar_src.clean_bars(landed), universe, start, end).select(*cols)
 
 
 def volume_surge(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -128,7 +132,10 @@ def volume_screen_job(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
                       output: str | None = None) -> DataFrame:
     """Daily screen, written as the watchlist table (replacing the last run)."""
     t = Tables(spark, tables_dir)
-    watch = volume_screen(bar_src.clean_bars(t.daily_bars), t.index_pages, as_of, k)
+    # Bars after as_of cannot matter; bounding the raw rows by date first
+    # (equal, as clean_bars keeps one row per date) lets the scan skip them.
+    landed = t.daily_bars.where(F.col("date") <= F.lit(as_of).cast("date"))
+    watch = volume_screen(bar_src.clean_bars(landed), t.index_pages, as_of, k)
     return table_replace(watch, output or job_path(spark, "watchlist"))
 
 
