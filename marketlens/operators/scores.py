@@ -7,7 +7,7 @@ score is then plain column arithmetic on that row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.indicators import INDICATOR_COLUMNS
@@ -28,18 +28,24 @@ TECHNICAL_WEIGHTS = {
 EMA_THIRD = 33.33
 
 
+def _snapshot_aggregates() -> list[tuple[str, Column]]:
+    """The snapshot's aggregates over rows numbered ``_rn`` newest first."""
+    rn = F.col("_rn")
+    picks = []
+    for c in INDICATOR_COLUMNS:
+        picks.append((f"last_{c}", F.max(F.when(rn == 1, F.col(c)))))
+        picks.append((f"prev_{c}", F.max(F.when(rn == 2, F.col(c)))))
+    return picks + [("min_sma", F.min("sma")), ("max_sma", F.max("sma")),
+                    ("min_wma", F.min("wma")), ("max_wma", F.max("wma"))]
+
+
 def indicator_snapshot(recent: DataFrame) -> DataFrame:
     """Per symbol: newest (last_) and next newest (prev_) value of every
     indicator, and min/max of SMA and WMA over the given rows (NULLs ignored).
     Pass each symbol's recent rows (``latest_rows(joined, 10)``).  One window
     numbering plus one aggregation, both on the symbol partitioning."""
     ranked = recent.withColumn("_rn", F.row_number().over(by_symbol(descending=True)))
-    picks = []
-    for c in INDICATOR_COLUMNS:
-        picks.append(F.max(F.when(F.col("_rn") == 1, F.col(c))).alias(f"last_{c}"))
-        picks.append(F.max(F.when(F.col("_rn") == 2, F.col(c))).alias(f"prev_{c}"))
-    return ranked.groupBy("symbol").agg(*picks, F.min("sma").alias("min_sma"), F.max("sma").alias("max_sma"),
-                                        F.min("wma").alias("min_wma"), F.max("wma").alias("max_wma"))
+    return ranked.groupBy("symbol").agg(*[agg.alias(name) for name, agg in _snapshot_aggregates()])
 
 
 def _slope_score(last: Column, prev: Column, lo: Column, hi: Column) -> Column:
@@ -111,16 +117,33 @@ SCORE_RULES = {
 }
 
 
+def _weighted_total(scores: dict[str, Column]) -> Column:
+    total = None
+    for name, weight in TECHNICAL_WEIGHTS.items():
+        term = scores[name] * weight
+        total = term if total is None else total + term
+    return total
+
+
 def indicator_scores(snap: DataFrame) -> DataFrame:
     """symbol, the seven indicator scores and their weighted technical score
     (NULL if any score is NULL)."""
     cols = {name: rule(snap).cast("double") for name, rule in SCORE_RULES.items()}
     scored = snap.select("symbol", *[c.alias(n) for n, c in cols.items()])
-    total = None
-    for name, weight in TECHNICAL_WEIGHTS.items():
-        term = F.col(name) * weight
-        total = term if total is None else total + term
-    return scored.withColumn("technical_score", total)
+    return scored.withColumn("technical_score", _weighted_total({n: F.col(n) for n in cols}))
+
+
+def with_technical_score(recent: DataFrame, name: str = "technical_score") -> DataFrame:
+    """Every row of ``recent`` with its symbol's technical score over those
+    rows.  The snapshot is taken with window aggregates over the symbol
+    instead of an aggregation joined back, so the plan that produced
+    ``recent`` (indicators, grouped map and all) runs once, and both windows
+    reuse the symbol partitioning already in place."""
+    ranked = recent.withColumn("_rn", F.row_number().over(by_symbol(descending=True)))
+    whole = Window.partitionBy("symbol")
+    snap = ranked.select("*", *[agg.over(whole).alias(n) for n, agg in _snapshot_aggregates()])
+    scores = {n: rule(snap).cast("double") for n, rule in SCORE_RULES.items()}
+    return snap.select(*recent.columns, _weighted_total(scores).alias(name))
 
 
 def attach_score(rows: DataFrame, scores: DataFrame, score_col: str = "technical_score",

@@ -396,13 +396,13 @@ def technical_mart(bars: DataFrame, watchlist: DataFrame, n: int = 10) -> DataFr
 
     The watchlist (k rows) is broadcast into a semi-join *before* the
     grouped map, so only watchlist symbols reach Python; the indicators,
-    the cut and the snapshot all run on the one symbol partitioning.
+    the cut and the score (window aggregates, no join back) all run on the
+    one symbol partitioning, so the indicators are computed once.
     """
     cols = ["symbol", "date", "open", "high", "low", "close", "volume", "dividend_amount", "split_coefficient"]
     mine = bar_src.restrict_to(bars.select(*cols), watchlist, bounded=True)
     recent = bar_src.latest_rows(ind.technical_indicators(mine), n)
-    scores = sc.indicator_scores(sc.indicator_snapshot(recent))
-    return sc.attach_score(recent, scores, name="technical_score").select(*MART_COLUMNS, "technical_score")
+    return sc.with_technical_score(recent).select(*MART_COLUMNS, "technical_score")
 
 
 def attach_score(spark: SparkSession, tables_dir: str) -> DataFrame:
