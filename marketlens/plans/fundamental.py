@@ -117,7 +117,7 @@ def fundamental_score_job(spark: SparkSession, tables_dir: str, output: str | No
     return table_replace(fu.score_mart(mart), base)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- SQL statements of what the jobs return (DuckDB) -------------------------
 
 def _num(expr: str) -> str:
     return f"CASE WHEN {expr} IN ('None', '-') THEN -1 ELSE TRY_CAST({expr} AS DOUBLE) END"

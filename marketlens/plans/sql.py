@@ -1,4 +1,4 @@
-"""Shared SQL fragments of the reference SQL kept beside each job.
+"""Shared fragments of the SQL statements kept beside each job.
 
 The job modules hold, as top-level constants, plain SQL that states what a
 job returns over the landed tables; the tests run it on DuckDB and compare.
