@@ -28,17 +28,26 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def hashed_shingles(word_array: Column, n: int) -> Column:
-    """64-bit hashes of all runs of ``n`` words; a shorter text gives the
-    hash of its whole sequence, an empty one gives none."""
+def hashed_windows(word_array: Column, n: int) -> Column:
+    """64-bit hashes of all runs of ``n`` words, in order; none for a shorter text."""
 
-    def shingles(w: Column) -> Column:
+    def windows(w: Column) -> Column:
+        starts = F.when(F.size(w) >= n, F.sequence(F.lit(0), F.size(w) - n)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(n)]))
+
+    return let(word_array, windows)
+
+
+def shingles(word_array: Column, n: int) -> Column:
+    """All runs of ``n`` words as text, joined by a space; the whole sequence
+    if there are fewer words, nothing if there are none."""
+
+    def runs(w: Column) -> Column:
         last = F.greatest(F.size(w) - n, F.lit(0))
-        return F.when(F.size(w) == 0, F.array().cast("array<bigint>")).otherwise(
-            F.transform(F.sequence(F.lit(0), last),
-                        lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(n)])))
+        return F.when(F.size(w) == 0, F.array().cast("array<string>")).otherwise(
+            F.transform(F.sequence(F.lit(0), last), lambda i: F.array_join(F.slice(w, i + 1, n), " ")))
 
-    return let(word_array, shingles)
+    return let(word_array, runs)
 
 
 def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

@@ -39,7 +39,9 @@ def _search(end: int):
                 with store.open_input_file(path) as source:
                     data = source.read_at(count * TOKEN.itemsize, first * TOKEN.itemsize)
                 found = separators(np.frombuffer(data, TOKEN), end) + first
-                yield pd.DataFrame({"file": file, "block": block, "place": np.arange(len(found)), "stop": found})
+                start = np.concatenate([[-1], found[:-1] + 1])[:len(found)]  # the first one's start is not known here
+                yield pd.DataFrame({"file": file, "block": block, "place": np.arange(len(found)),
+                                    "start": start, "stop": found})
 
     return run
 
@@ -63,14 +65,13 @@ def document_tokens(spark: SparkSession, path: str, end: int, block_bytes: int =
         F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(step).cast("long"))).alias("block", "first"))
         .withColumn("count", F.least(F.lit(step), F.col("tokens") - F.col("first"))))
     found = staged(spark, blocks.repartition("file", "block")
-                   .mapInPandas(_search(end), "file string, block int, place int, stop long"), "separators")
+                   .mapInPandas(_search(end), "file string, block int, place int, start long, stop long"), "separators")
     earlier = W.partitionBy("file").orderBy("block").rowsBetween(W.unboundedPreceding, -1)
     per_block = found.groupBy("file", "block").agg(F.count("*").alias("n"), F.max("stop").alias("last"))
     carried = per_block.select("file", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
                                F.coalesce(F.max("last").over(earlier) + 1, F.lit(0)).alias("open"))
-    here = W.partitionBy("file", "block").orderBy("place")
     ended = (found.join(carried, ["file", "block"])
-             .withColumn("first", F.coalesce(F.lag("stop").over(here) + 1, F.col("open")))
+             .withColumn("first", F.when(F.col("place") == 0, F.col("open")).otherwise(F.col("start")))
              .select("file", (F.col("before") + F.col("place")).alias("document"), "first",
                      (F.col("stop") - F.col("first")).alias("n_tokens"), F.lit(True).alias("ended")))
     totals = per_block.groupBy("file").agg(F.sum("n").alias("documents"), (F.max("last") + 1).alias("open"))
