@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from marketlens.llm.common import staged
 from marketlens.session import fresh_path
 
 MULTIPLIER = np.uint64(2862933555777941757)
@@ -76,6 +77,6 @@ def write_shards(spark: SparkSession, docs: DataFrame, shards: int, key: str = "
             .agg(F.min("__row").alias("__first"), F.count("*").alias("__n")))
     before = F.coalesce(F.sum("__n").over(W.partitionBy("shard").orderBy("__task")
                                           .rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
-    runs = runs.select("shard", "__task", (before - F.col("__first")).alias("__shift"))
+    runs = staged(spark, runs.select("shard", "__task", (before - F.col("__first")).alias("__shift")), "shard-runs")
     return (written.withColumn("__task", task).join(runs, ["shard", "__task"])
             .withColumn("slot", F.col("__row") + F.col("__shift")).drop("__task", "__row", "__shift"))
