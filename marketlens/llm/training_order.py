@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from marketlens.llm.tokens import TOKEN, tokenizer
 from marketlens.session import fresh_path
 
 ROUNDS = 4
+READ_RECORDS = 512
 INDEX = "slot long, shard int, record int, n_tokens int, crc32 long"
 
 
@@ -84,7 +86,7 @@ def packed_sequences(docs: DataFrame, length: int, ranks: str, text: str = "text
     return docs.select(text).mapInPandas(run, "ids binary")
 
 
-def materialise(spark: SparkSession, docs: DataFrame, ranks: str, length: int = 4096, per_shard: int = 8192,
+def materialise(spark: SparkSession, docs: DataFrame, ranks: str, length: int = 4096, per_shard: int = 4096,
                 key: int = 1, path: str | None = None, text: str = "text") -> DataFrame:
     """Write the training order of ``docs`` and return its index, read from the shards.
 
@@ -126,23 +128,28 @@ def materialise(spark: SparkSession, docs: DataFrame, ranks: str, length: int =
 
 
 def records(content: bytes, length: int) -> np.ndarray:
-    """The records of a shard's content, one row of ids each."""
+    """The records of a piece of a shard, one row of ids each."""
     return np.frombuffer(content, dtype=[("ids", TOKEN, (length,)), ("line_feed", "u1")])["ids"]
 
 
 def read_index(spark: SparkSession, path: str, length: int, per_shard: int, end: int) -> DataFrame:
-    """The index of written shards.  A task holds one shard of ``per_shard`` records at a time."""
-    if not spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path").head(1):
-        return spark.createDataFrame([], INDEX)
+    """The index of written shards, read piece by piece from start to end."""
+    stride = length * TOKEN.itemsize + 1
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
+    numbered = files.withColumn("shard", F.regexp_extract("path", "shard=([0-9]+)", 1).cast("int"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for shard, content in zip(batch["shard"], batch["content"]):
-                ids = records(content, length)
-                record = np.arange(len(ids))
-                yield pd.DataFrame({"slot": shard * per_shard + record, "shard": shard, "record": record,
-                                    "n_tokens": (ids != end).sum(axis=1),
-                                    "crc32": [zlib.crc32(row.tobytes()) for row in ids]})
-
-    return (spark.read.format("binaryFile").load(path).select(F.col("shard").cast("int"), "content")
-            .mapInPandas(run, INDEX))
+            for file, shard in zip(batch["path"], batch["shard"]):
+                store, name = fs.FileSystem.from_uri(file)
+                with store.open_input_stream(name) as source:
+                    first = 0
+                    while content := source.read(stride * READ_RECORDS):
+                        ids = records(content, length)
+                        record = first + np.arange(len(ids))
+                        yield pd.DataFrame({"slot": shard * per_shard + record, "shard": shard, "record": record,
+                                            "n_tokens": (ids != end).sum(axis=1),
+                                            "crc32": [zlib.crc32(row.tobytes()) for row in ids]})
+                        first += len(ids)
+
+    return numbered.filter("shard IS NOT NULL").mapInPandas(run, INDEX)
