@@ -46,8 +46,6 @@ class _FirstTable(HTMLParser):
                 self._row = []
             self._cell = []
             self._cell_tag = tag
-        elif tag == "br" and self._cell is not None:
-            self._cell.append(" ")
 
     def handle_endtag(self, tag):
         if self._done:

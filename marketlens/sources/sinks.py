@@ -28,6 +28,7 @@ def csv_export(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 

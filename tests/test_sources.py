@@ -85,3 +85,24 @@ def test_first_table_only_and_cells_cleaned():
       <table><tr><th>Symbol</th></tr><tr><td>GONE</td></tr></table></html>"""
     values = html.first_table_column(page, "Symbol")
     assert "GONE" not in values and "XYZ" in values and len(values) == 2
+
+
+def test_csv_load_fails_on_a_bad_number_even_if_only_counted(spark, scratch):
+    with open(f"{scratch}/bad.csv", "w", encoding="utf-8") as f:
+        f.write("s,x\na,1.5\nb,abc\n")
+    with pytest.raises(Exception, match="not a double"):
+        csv_files.csv_typed_load(spark, f"{scratch}/bad.csv", "s string, x double").count()
+
+
+def test_csv_round_trip_keeps_padding_quotes_and_newlines(spark, scratch):
+    # Made-up texts that need quoting.
+    rows = [("  pad  ", 1.0), ('a,"b"\nc', None), ('"', 2.5)]
+    sinks.csv_export(spark.createDataFrame(rows, "s string, x double"), f"{scratch}/out")
+    back = csv_files.csv_typed_load(spark, f"{scratch}/out", "s string, x double")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_tags_inside_a_symbol_leave_no_space(spark):
+    page = "<table><tr><th>Symbol</th></tr><tr><td>BRK<br>B</td></tr></table>"
+    pages = spark.createDataFrame([(1, None, page)], "page_id long, fetched_at timestamp, html string")
+    assert [r["symbol"] for r in html.universe_from_html(pages).collect()] == ["BRKB"]
