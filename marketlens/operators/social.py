@@ -193,9 +193,9 @@ def latest_comment(comments: DataFrame) -> DataFrame:
 
 
 def post_filter(posts: DataFrame, sentiment: DataFrame, domain: str = "self.stockpicks") -> DataFrame:
-    """Posts of one link domain whose comment sentiment is not zero (posts
-    without comments count as zero and are dropped)."""
-    chosen = posts.where(F.col("domain") == domain).select("post_id")
+    """Forum posts of one link domain whose comment sentiment is not zero
+    (posts without comments count as zero and are dropped)."""
+    chosen = posts.where((F.col("platform") == "forum") & (F.col("domain") == domain)).select("post_id")
     return (chosen.join(sentiment, "post_id")
             .where(F.col("post_sentiment") != 0)
             .select("post_id", "post_sentiment"))
@@ -220,14 +220,13 @@ def post_mentions(posts: DataFrame, universe: DataFrame, as_of: str | dt.date |
     the end of ``as_of`` (UTC) whose title or body names a universe symbol.
 
     The time filter reaches the Parquet scan.  Each post's tokens are made
-    distinct before the explode, so repeated mentions cost nothing; the
-    universe is one page's member list (bounded) and is broadcast.
+    distinct before the explode, so repeated mentions cost nothing.
     """
     end = day_end(as_of)
     recent = posts.where((F.col("created_utc") >= end - hours * 3600) & (F.col("created_utc") < end))
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("body", F.lit("")))
     tokens = recent.select("post_id", *keep, F.explode(mention_tokens(text)).alias("symbol"))
-    symbols = F.broadcast(universe.select("symbol").distinct())
+    symbols = universe.select("symbol").distinct()
     return tokens.join(symbols, "symbol").select("post_id", "symbol", *keep)
 
 

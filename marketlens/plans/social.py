@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import social as so
 from marketlens.plans.sql import NEWEST_PAGE_CTE, UNIVERSE_CTE
-from marketlens.session import job_path
+from marketlens.session import fresh_path
 from marketlens.sources import html as html_src
 from marketlens.sources.sinks import table_replace
 from marketlens.sources.tables import Tables
@@ -64,7 +64,10 @@ def latest_comment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def post_filter(spark: SparkSession, tables_dir: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
     t = Tables(spark, tables_dir)
-    sentiment = so.post_sentiment(so.comment_labels(_comment_polarity(t)))
+    # Only the comments of the chosen posts are scored.
+    chosen = t.social_posts.where((F.col("platform") == "forum") & (F.col("domain") == domain)).select("post_id")
+    comments = t.post_comments.join(chosen, "post_id", "left_semi")
+    sentiment = so.post_sentiment(so.comment_labels(so.comment_polarity(comments, t.sentiment_lexicon)))
     return so.post_filter(t.social_posts, sentiment, domain)
 
 
@@ -80,24 +83,24 @@ def post_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF
 
 
 def social_sentiment_report(spark: SparkSession, tables_dir: str, as_of: str | None = None,
-                            output: str | None = None) -> DataFrame:
-    """The daily forum report, written replacing the previous one.
+                            output: str | None = None, opinionated: bool = False) -> DataFrame:
+    """The daily report of forum posts that mention symbols.
 
-    Without ``as_of`` the report covers the newest UTC day that has posts.
-    Posts whose comments carry no sentiment either way are left out, as a
-    report of opinion has nothing to say about them.  A ``run_date`` column
-    stamps the day reported.
+    Without ``as_of`` it covers the newest UTC day that has forum posts.  With
+    ``opinionated`` it leaves out posts whose comments carry no sentiment
+    either way.  A ``run_date`` column stamps the day reported.
     """
     t = Tables(spark, tables_dir)
     if as_of is None:
-        newest = t.social_posts.agg(F.max("created_utc")).scalar()
+        newest = t.social_posts.where(F.col("platform") == "forum").agg(F.max("created_utc")).scalar()
         day = F.date_from_unix_date(F.floor(newest / 86_400).cast("int"))
     else:
         day = F.lit(as_of).cast("date")
     report = so.post_report(t.social_posts, t.post_comments, t.sentiment_lexicon,
                             html_src.latest_universe(t.index_pages), day)
-    opinionated = report.where(F.col("comment_sentiment_average") != 0).withColumn("run_date", day)
-    return table_replace(opinionated, output or job_path(spark, "social_report"))
+    if opinionated:
+        report = report.where(F.col("comment_sentiment_average") != 0)
+    return table_replace(report.withColumn("run_date", day), output or fresh_path(spark, "social_report"))
 
 
 def timeline_rows(spark: SparkSession, tables_dir: str, user: str = "value_desk35", n: int = 200) -> DataFrame:

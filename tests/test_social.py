@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import social as so
+from marketlens.plans import social as jobs
 
 LEXICON = [("good", 2.0), ("bad", -2.0), ("moon", 1.0), ("🚀", 2.5)]
 COMMENT_SCHEMA = "comment_id long, post_id long, position int, author string, body string, created_utc long"
@@ -88,3 +89,43 @@ def test_timeline_takes_latest_then_drops_reposts(spark):
        "favorite_count long, repost_count long")
     got = [r["post_id"] for r in so.timeline_rows(posts, "amy", n=2).collect()]
     assert got == [3]
+
+
+POSTS = ("post_id long, platform string, domain string, title string, body string, created_utc long, num_comments long, "
+         "score long, upvote_ratio double, num_crossposts long, author string")
+COMMENTS = "comment_id long, post_id long, position int, author string, body string, created_utc long"
+
+
+def _forum(spark, folder):
+    """Made-up posts and comments: one praised, one neutral, one without comments, one on the microblog a day later."""
+    noon = 1_796_126_400
+    posts = [(1, "forum", "self.stockpicks", "Buy ABCD", "", noon, 2, 5, 0.9, 0, "a"),
+             (2, "forum", "self.stockpicks", "$ABCD again", "", noon + 60, 1, 1, 0.5, 0, "b"),
+             (3, "forum", "self.stockpicks", "abcd?", "", noon + 120, 0, 1, 0.5, 0, "c"),
+             (4, "microblog", "self.stockpicks", "ABCD", "", noon + 86_400, 1, None, None, None, "d")]
+    comments = [(1, 1, 1, "x", "good", noon + 1), (2, 1, 2, "y", "good", noon + 2), (3, 2, 1, "x", "table", noon + 3),
+                (4, 4, 1, "x", "good", noon + 4)]
+    page = "<table><tr><th>Symbol</th></tr><tr><td>ABCD</td></tr></table>"
+    tables = {"social_posts": (posts, POSTS), "post_comments": (comments, COMMENTS),
+              "sentiment_lexicon": ([("good", 3.0)], "token string, valence double"),
+              "index_pages": ([(1, None, page)], "page_id long, fetched_at timestamp, html string")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_filter_keeps_forum_posts_with_an_opinion(spark, scratch):
+    got = jobs.post_filter(spark, _forum(spark, scratch)).collect()
+    assert [r["post_id"] for r in got] == [1]
+    assert got[0]["post_sentiment"] > 0
+
+
+def test_report_covers_the_newest_forum_day_and_keeps_neutral_posts(spark, scratch):
+    tables = _forum(spark, scratch)
+    report = {r["post_id"]: r for r in jobs.social_sentiment_report(spark, tables).collect()}
+    assert sorted(report) == [1, 2, 3]
+    assert report[1]["comment_sentiment_average"] > 0
+    assert report[2]["comment_sentiment_average"] == report[3]["comment_sentiment_average"] == 0
+    assert report[3]["latest_comment_date"] is None
+    assert {r["ticker"] for r in report.values()} == {"ABCD"}
+    assert [r["post_id"] for r in jobs.social_sentiment_report(spark, tables, opinionated=True).collect()] == [1]
