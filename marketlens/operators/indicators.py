@@ -74,8 +74,8 @@ def adjusted_close(bars: DataFrame, name: str = "adjusted_close") -> DataFrame:
     w = Window.partitionBy("symbol").orderBy("date")
     wd = Window.partitionBy("symbol").orderBy(F.col("date").desc())
     prev_close = F.lag("close").over(w)
-    step = ((F.lit(1.0) - F.try_divide(F.coalesce(F.col("dividend_amount"), F.lit(0.0)), prev_close))
-            / F.coalesce(F.col("split_coefficient"), F.lit(1.0)))
+    step = F.try_divide(F.lit(1.0) - F.try_divide(F.coalesce(F.col("dividend_amount"), F.lit(0.0)), prev_close),
+                        F.coalesce(F.col("split_coefficient"), F.lit(1.0)))
     later = F.product("_step").over(wd.rowsBetween(Window.unboundedPreceding, -1))
     return (bars.withColumn("_step", step)
             .withColumn(name, F.col("close") * F.coalesce(later, F.lit(1.0)))
@@ -155,6 +155,22 @@ INDICATOR_COLUMNS = ("sma", "wma", "ema50", "ema100", "ema200", "macd", "macd_si
                      "adxr", "fast_k", "fast_d", "obv")
 
 
+def some_indicators(bars: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """(date, symbol) with all twelve indicator columns, of which only
+    ``names`` are computed and the others are NULL.  Names are ``sma``,
+    ``wma``, ``obv`` and the keys of ``RECURSIVE``; without one of the latter
+    there is no Python pass."""
+    framed = bars
+    for name, window in (("sma", sma), ("wma", wma), ("obv", obv)):
+        if name in names:
+            framed = window(framed)
+    recursive = [n for n in names if n in RECURSIVE]
+    if recursive:
+        framed = recursive_indicators(framed, recursive)
+    missing = {c: F.lit(None).cast("double") for c in INDICATOR_COLUMNS if c not in framed.columns}
+    return framed.withColumns(missing).select("date", "symbol", *INDICATOR_COLUMNS)
+
+
 def technical_indicators(bars: DataFrame) -> DataFrame:
     """All twelve indicator columns on each clean bar, in one plan: JVM
     windows for SMA/WMA/OBV, then a single grouped map for the recursive

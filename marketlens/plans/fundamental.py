@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import fundamentals as fu
-from marketlens.session import job_path
+from marketlens.session import fresh_path
 from marketlens.sources import payloads as pl
 from marketlens.sources.sinks import table_replace
 from marketlens.sources.tables import Tables
@@ -108,7 +108,7 @@ def fundamental_score_job(spark: SparkSession, tables_dir: str, output: str | No
     join, scores on min-max-scaled inputs and writes the fundamental mart
     (replacing the previous one).  Unusable payloads are written, with the
     reason, to a quarantine table beside it."""
-    base = output or job_path(spark, "fundamental_mart")
+    base = output or fresh_path(spark, "fundamental_mart")
     payloads = _payloads(spark, tables_dir)
     table_replace(pl.payload_problems(payloads), f"{base}_quarantine")
     # The unscored mart is written once so scaling and scoring read it back

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from marketlens.operators import history as hist
 from marketlens.plans import screen
 from marketlens.plans.sql import CLEAN_BARS_CTE
-from marketlens.session import job_path
+from marketlens.session import fresh_path
 from marketlens.sources import bars as bar_src
-from marketlens.sources.history_store import HistoryStore
+from marketlens.sources.history_store import HistoryStore, new_load
 from marketlens.sources.sinks import csv_export as write_csv
 from marketlens.sources.sinks import table_replace as replace_table
 from marketlens.sources.tables import Tables
@@ -55,6 +55,23 @@ UNION ALL
 SELECT date, symbol, close FROM dk WHERE date > (SELECT max(date) FROM t)"""
 
 
+CLOSE_MERGE_AUDIT_SQL = "WITH" + CLEAN_BARS_CTE + """,
+d AS (
+  SELECT batch_id, date, upper(trim(ticker)) AS symbol, landed_at,
+         TRY_CAST(replace(trim(close), ',', '') AS DOUBLE) IS NOT NULL AS valid,
+         coalesce(date <= (SELECT max(date) FROM clean WHERE date >= DATE '2018-01-01'), false) AS late
+  FROM close_deltas),
+used AS (
+  SELECT b AS batch_id, count(*) AS n FROM (
+    SELECT arg_max(batch_id, (landed_at, batch_id)) AS b FROM d
+    WHERE valid AND NOT late AND date IS NOT NULL GROUP BY symbol, date) GROUP BY b)
+SELECT d.batch_id, count(*) AS landed_rows, count(*) FILTER (NOT valid) AS rejected_rows,
+       count(*) FILTER (valid AND late) AS late_rows,
+       count(*) FILTER (valid AND NOT late) - coalesce(any_value(n), 0) AS repeated_rows,
+       coalesce(any_value(n), 0) AS inserted_rows
+FROM d LEFT JOIN used USING (batch_id) GROUP BY d.batch_id"""
+
+
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bar_src.clean_bars(Tables(spark, tables_dir).daily_bars)
 
@@ -62,7 +79,7 @@ def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill(spark: SparkSession, bars: DataFrame, path: str, start: str = "2018-01-01",
              universe: DataFrame | None = None) -> DataFrame:
     """Replace the history at ``path`` with the clean closes since ``start``
-    (of ``universe`` symbols when given, broadcast as a bounded list)."""
+    (of ``universe`` symbols when given)."""
     rows = bar_src.price_scan(bars, universe, start, "9999-12-31")
     return HistoryStore(spark, path).replace(bar_src.close_history(rows))
 
@@ -71,17 +88,16 @@ def merge_deltas(spark: SparkSession, path: str, deltas: DataFrame, late: str =
                  rejects_path: str | None = None) -> DataFrame:
     """Insert-only merge of landed close rows into the history at ``path``.
 
-    The inserts are written as a load named after the newest batch merged;
-    the mark ignores that load, so re-running the same merge rewrites the
-    same rows, and a later run finds them already covered by the mark.
+    Every merge appends a load of its own and rewrites none.  The mark covers
+    all earlier loads, so merging the same rows again, in any order, inserts
+    nothing.
     """
     store = HistoryStore(spark, path)
-    newest = deltas.agg(F.max("batch_id").alias("b")).first()["b"]
-    load = f"m-{newest if newest is not None else 'none'}"
+    load = new_load()
     parsed = hist.parse_close_deltas(deltas)
     if rejects_path is not None:
         parsed.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(f"{rejects_path}/{load}")
-    inserts = hist.merge_rows(store.read_committed_excluding(load), hist.latest_per_key(parsed), late)
+    inserts = hist.merge_rows(store.read(), hist.latest_per_key(parsed), late)
     store.write_load(store.stage(inserts, load), load)
     return store.read()
 
@@ -90,44 +106,56 @@ def close_history_backfill(spark: SparkSession, tables_dir: str, start: str = "2
                            output: str | None = None) -> DataFrame:
     """Close history since ``start`` written partitioned by year, replacing
     the previous history; returns the stored rows."""
-    return backfill(spark, _bars(spark, tables_dir), output or job_path(spark, "close_history"), start)
+    return backfill(spark, _bars(spark, tables_dir), output or fresh_path(spark, "close_history"), start)
 
 
 def close_history_merge(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Backfill, then merge every landed close file at once."""
-    path = output or job_path(spark, "close_history_merged")
+    path = output or fresh_path(spark, "close_history_merged")
     backfill(spark, _bars(spark, tables_dir), path)
     return merge_deltas(spark, path, Tables(spark, tables_dir).close_deltas,
                         rejects_path=f"{path}_rejected")
 
 
-def incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The close history after merging the earliest landed batch."""
+def close_merge_audit(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+    """The fate of every landed close row, counted per file; rejected rows
+    are written with their original text."""
     t = Tables(spark, tables_dir)
-    deltas = t.close_deltas
-    first = deltas.agg(F.min("batch_id").alias("first_batch"))
-    earliest = deltas.join(F.broadcast(first), deltas["batch_id"] == first["first_batch"], "left_semi")
-    return hist.incremental_merge(bar_src.close_history(_bars(spark, tables_dir)), earliest)
+    landed = t.close_deltas
+    (landed.where(hist.parse_decimal_text(F.col("close")).isNull())
+     .write.mode("overwrite").parquet(rejects or fresh_path(spark, "close_rejects")))
+    target = t.daily_bars.where(F.col("date") >= F.lit("2018-01-01").cast("date"))
+    return hist.merge_audit(target, landed)
+
+
+def incremental_merge(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The stored close history after merging the earliest landed batch into it."""
+    deltas = Tables(spark, tables_dir).close_deltas
+    earliest = deltas.where(F.col("batch_id") == deltas.agg(F.min("batch_id")).scalar())
+    path = output or fresh_path(spark, "close_history_incremental")
+    HistoryStore(spark, path).replace(bar_src.close_history(_bars(spark, tables_dir)))
+    return merge_deltas(spark, path, earliest)
 
 
 def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hist.high_water_mark(bar_src.close_history(_bars(spark, tables_dir)))
+    """Latest date of the history; repeated loads of a bar don't change it."""
+    return hist.high_water_mark(Tables(spark, tables_dir).daily_bars)
 
 
 def watchlist_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Close history rows of the watchlist symbols (a k-row broadcast side)."""
-    watch = screen.volume_screen_job(spark, tables_dir).select("symbol")
-    closes = bar_src.close_history(_bars(spark, tables_dir))
-    return closes.join(F.broadcast(watch), "symbol").select("symbol", "date", "close")
+    """Close history rows of the watchlist symbols."""
+    watch = screen.volume_screen_job(spark, tables_dir)
+    bars = bar_src.clean_bars(bar_src.restrict_to(Tables(spark, tables_dir).daily_bars, watch))
+    return bars.select("symbol", "date", "close")
 
 
 def watchlist_closes_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Watchlist close history written as a headed CSV folder (replacing the
     last export), returned as read back from the CSV."""
-    base = output or job_path(spark, "watchlist_closes")
+    base = output or fresh_path(spark, "watchlist_closes")
     history = close_history_backfill(spark, tables_dir, output=f"{base}_history")
     watch = screen.volume_screen_job(spark, tables_dir).select("symbol")
-    rows = history.join(F.broadcast(watch), "symbol").select("symbol", "date", "close")
+    rows = history.join(watch, "symbol").select("symbol", "date", "close")
     csv_path = f"{base}_csv"
     write_csv(rows, csv_path)
     return spark.read.schema("symbol string, date date, close double").option("header", True).csv(csv_path)
@@ -136,7 +164,7 @@ def watchlist_closes_export(spark: SparkSession, tables_dir: str, output: str |
 def csv_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """News article text written as headed CSV and read back."""
     rows = Tables(spark, tables_dir).news_articles.select("article_id", "query_symbol", "title", "summary")
-    path = output or job_path(spark, "csv_export")
+    path = output or fresh_path(spark, "csv_export")
     write_csv(rows, path)
     return (spark.read.schema("article_id bigint, query_symbol string, title string, summary string")
             .option("header", True).option("multiLine", True).option("escape", '"').csv(path))
@@ -145,4 +173,4 @@ def csv_export(spark: SparkSession, tables_dir: str, output: str | None = None)
 def table_replace(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Clean closes written over a named table; returns the table read back."""
     rows = bar_src.close_history(_bars(spark, tables_dir))
-    return replace_table(rows, output or job_path(spark, "closes_table"))
+    return replace_table(rows, output or fresh_path(spark, "closes_table"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import screen as ops
 from marketlens.plans.sql import CLEAN_BARS_CTE, NEWEST_PAGE_CTE, UNIVERSE_CTE, screen_page_cte
-from marketlens.session import job_path
+from marketlens.session import fresh_path
 from marketlens.sources import bars as bar_src
 from marketlens.sources import html as html_src
 from marketlens.sources.sinks import table_replace
@@ -78,8 +78,10 @@ FROM k
 """
 
 
-def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bar_src.clean_bars(Tables(spark, tables_dir).daily_bars)
+def _bars(spark: SparkSession, tables_dir: str, until: str = "9999-12-31") -> DataFrame:
+    """Clean bars dated ``until`` or before; the scan skips the others."""
+    landed = Tables(spark, tables_dir).daily_bars.where(F.col("date") <= F.lit(until).cast("date"))
+    return bar_src.clean_bars(landed)
 
 
 def universe_from_html(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,24 +109,24 @@ def price_scan(spark: SparkSession, tables_dir: str, start: str = "2018-01-01",
     # The date range bounds the raw rows before de-duplication (equal, as it
     # keeps one row per date), so the scan skips bars outside it.
     in_range = (F.col("date") >= F.lit(start).cast("date")) & (F.col("date") < F.lit(end).cast("date"))
-    landed = t.daily_bars.where(in_range)
-    return bar_src.price_scan(bar_src.clean_bars(landed), universe, start, end).select(*cols)
+    landed = bar_src.restrict_to(t.daily_bars.where(in_range), universe)
+    return bar_src.clean_bars(landed).select(*cols)
 
 
 def volume_surge(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return ops.volume_surge(_bars(spark, tables_dir), as_of)
+    return ops.volume_surge(_bars(spark, tables_dir, as_of), as_of)
 
 
 def top_volume_surge(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, k: int = 10) -> DataFrame:
-    return ops.top_volume_surge(ops.volume_surge(_bars(spark, tables_dir), as_of), as_of, k)
+    return ops.top_volume_surge(ops.volume_surge(_bars(spark, tables_dir, as_of), as_of), as_of, k)
 
 
-def volume_screen(bars: DataFrame, pages: DataFrame, as_of: str = DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+def volume_screen(landed: DataFrame, pages: DataFrame, as_of: str = DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """The watchlist plan: members of the newest page on or before ``as_of``,
-    their volume surge, the top ``k``.  The member list is one page's table,
-    a bounded side, so it is broadcast into the semi-join before the windows."""
+    their volume surge, the top ``k``.  Landed bars of other symbols are
+    dropped before the shuffle that cleans them."""
     universe = html_src.latest_universe(pages, as_of)
-    members = bar_src.restrict_to(bars, universe, bounded=True)
+    members = bar_src.clean_bars(bar_src.restrict_to(landed, universe))
     return ops.top_volume_surge(ops.volume_surge(members, as_of), as_of, k)
 
 
@@ -135,8 +137,8 @@ def volume_screen_job(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
     # Bars after as_of cannot matter; bounding the raw rows by date first
     # (equal, as clean_bars keeps one row per date) lets the scan skip them.
     landed = t.daily_bars.where(F.col("date") <= F.lit(as_of).cast("date"))
-    watch = volume_screen(bar_src.clean_bars(landed), t.index_pages, as_of, k)
-    return table_replace(watch, output or job_path(spark, "watchlist"))
+    watch = volume_screen(landed, t.index_pages, as_of, k)
+    return table_replace(watch, output or fresh_path(spark, "watchlist"))
 
 
 def watchlist_scan(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -149,7 +151,7 @@ def bars_validation(spark: SparkSession, tables_dir: str, output: str | None = N
     """Latest load of each bar flagged with a quarantine reason; valid and
     quarantined rows are written as two tables."""
     flagged = bar_src.validate_bars(Tables(spark, tables_dir).daily_bars)
-    base = output or job_path(spark, "bars_validation")
+    base = output or fresh_path(spark, "bars_validation")
     written = table_replace(flagged, f"{base}/flagged")
     table_replace(written.where(F.col("reason").isNull()).drop("reason"), f"{base}/valid")
     table_replace(written.where(F.col("reason").isNotNull()), f"{base}/quarantine")

@@ -16,28 +16,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.session import job_path
 from marketlens.sources.sinks import jdbc_refresh
 
-# Serving table name -> the job output (below the shared folder) it carries.
-SERVING_TABLES = {
-    "technical_analysis": "technical_mart",
-    "fundamental_analysis": "fundamental_mart",
-    "sentiment_analysis": "sentiment",
-    "predicted_prices": "forecast",
-}
+# The technical mart, the fundamental mart, the news sentiment and the forecasts.
+SERVING_TABLES = ("technical_analysis", "fundamental_analysis", "sentiment_analysis", "predicted_prices")
 
 
-def serving_frames(spark: SparkSession, sources: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    """The written job tables to publish, by serving table name.  ``sources``
-    overrides the Parquet folder of any of them."""
-    folders = {name: job_path(spark, output) for name, output in SERVING_TABLES.items()}
-    folders.update(sources or {})
-    return {name: spark.read.parquet(path) for name, path in folders.items()}
+def serving_frames(spark: SparkSession, sources: dict[str, str]) -> dict[str, DataFrame]:
+    """The written job tables to publish.  ``sources`` names the folder that
+    each serving table's job wrote its ``output`` to."""
+    return {name: spark.read.parquet(sources[name]) for name in SERVING_TABLES}
 
 
-def serving_refresh(spark: SparkSession, url: str, properties: dict[str, str] | None = None,
-                    sources: dict[str, str] | None = None, schema: str | None = None) -> list[str]:
+def serving_refresh(spark: SparkSession, url: str, sources: dict[str, str],
+                    properties: dict[str, str] | None = None, schema: str | None = None) -> list[str]:
     """Empty and reload the four serving tables at ``url`` from the written
     job tables; returns the database tables refreshed.
 

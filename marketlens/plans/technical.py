@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import indicators as ind
 from marketlens.operators import scores as sc
 from marketlens.plans import screen
 from marketlens.plans.sql import CLEAN_BARS_CTE
-from marketlens.session import job_path
+from marketlens.session import fresh_path
 from marketlens.sources import bars as bar_src
 from marketlens.sources.sinks import table_replace
 from marketlens.sources.tables import Tables
@@ -354,53 +355,58 @@ def indicator_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.indicator_snapshot(recent)
 
 
-def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sc.indicator_scores(indicator_snapshot(spark, tables_dir))
+def _scores(spark: SparkSession, tables_dir: str, *indicators: str) -> DataFrame:
+    """Scores of every symbol, of which those of ``indicators`` (all by default) are filled."""
+    if not indicators:
+        return sc.indicator_scores(indicator_snapshot(spark, tables_dir))
+    slim = _bars(spark, tables_dir).select("symbol", "date", "open", "high", "low", "close", "volume")
+    recent = bar_src.latest_rows(ind.some_indicators(slim, indicators), 10)
+    return sc.indicator_scores(sc.indicator_snapshot(recent))
 
 
 def sma_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _scores(spark, tables_dir).select("symbol", "sma_score")
+    return _scores(spark, tables_dir, "sma").select("symbol", "sma_score")
 
 
 def wma_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _scores(spark, tables_dir).select("symbol", "wma_score")
+    return _scores(spark, tables_dir, "wma").select("symbol", "wma_score")
 
 
 def ema_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _scores(spark, tables_dir).select("symbol", "ema_score")
+    return _scores(spark, tables_dir, "ema50", "ema100", "ema200").select("symbol", "ema_score")
 
 
 def macd_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _scores(spark, tables_dir).select("symbol", "macd_score")
+    return _scores(spark, tables_dir, "macd").select("symbol", "macd_score")
 
 
 def adxr_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _scores(spark, tables_dir).select("symbol", "adxr_score")
+    return _scores(spark, tables_dir, "adxr").select("symbol", "adxr_score")
 
 
 def stoch_rsi_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _scores(spark, tables_dir).select("symbol", "stoch_rsi_score")
+    return _scores(spark, tables_dir, "stoch_rsi").select("symbol", "stoch_rsi_score")
 
 
 def obv_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _scores(spark, tables_dir).select("symbol", "obv_score")
+    return _scores(spark, tables_dir, "obv").select("symbol", "obv_score")
 
 
 def technical_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scores(spark, tables_dir).select("symbol", "technical_score")
 
 
-def technical_mart(bars: DataFrame, watchlist: DataFrame, n: int = 10) -> DataFrame:
+def technical_mart(landed: DataFrame, watchlist: DataFrame, n: int = 10) -> DataFrame:
     """Indicators of the watchlist symbols on their whole history, cut to
     the ``n`` newest sessions, each row carrying the symbol's score.
 
-    The watchlist (k rows) is broadcast into a semi-join *before* the
-    grouped map, so only watchlist symbols reach Python; the indicators,
+    Landed bars of other symbols are dropped before the shuffle that cleans
+    them, so only watchlist symbols reach Python; the indicators,
     the cut and the score (window aggregates, no join back) all run on the
     one symbol partitioning, so the indicators are computed once.
     """
     cols = ["symbol", "date", "open", "high", "low", "close", "volume", "dividend_amount", "split_coefficient"]
-    mine = bar_src.restrict_to(bars.select(*cols), watchlist, bounded=True)
+    mine = bar_src.clean_bars(bar_src.restrict_to(landed, watchlist)).select(*cols)
     recent = bar_src.latest_rows(ind.technical_indicators(mine), n)
     return sc.with_technical_score(recent).select(*MART_COLUMNS, "technical_score")
 
@@ -408,15 +414,13 @@ def technical_mart(bars: DataFrame, watchlist: DataFrame, n: int = 10) -> DataFr
 def attach_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watchlist rows (ten newest) with the symbol's technical score."""
     watch = screen.volume_screen_job(spark, tables_dir)
-    mine = bar_src.restrict_to(_bars(spark, tables_dir), watch, bounded=True)
-    rows = bar_src.latest_rows(ind.technical_join(mine), 10)
-    scores = sc.indicator_scores(sc.indicator_snapshot(rows))
-    return sc.attach_score(rows, scores).select("symbol", "date", "score")
+    mart = technical_mart(Tables(spark, tables_dir).daily_bars, watch)
+    return mart.select("symbol", "date", F.col("technical_score").alias("score"))
 
 
 def technical_score_job(spark: SparkSession, tables_dir: str, watchlist: DataFrame | None = None,
                         output: str | None = None) -> DataFrame:
     """The technical mart for the watchlist, written replacing the last one."""
     watch = watchlist if watchlist is not None else screen.volume_screen_job(spark, tables_dir)
-    mart = technical_mart(_bars(spark, tables_dir), watch)
-    return table_replace(mart, output or job_path(spark, "technical_mart"))
+    mart = technical_mart(Tables(spark, tables_dir).daily_bars, watch)
+    return table_replace(mart, output or fresh_path(spark, "technical_mart"))

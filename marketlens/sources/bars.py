@@ -43,14 +43,10 @@ def close_history(bars: DataFrame) -> DataFrame:
     return bars.select("date", "symbol", "close")
 
 
-def restrict_to(bars: DataFrame, symbols: DataFrame, bounded: bool = False) -> DataFrame:
-    """Semi-join on symbol.  ``bounded=True`` marks a side whose size is fixed
-    by construction (a top-k watchlist, one page's member list) and may be
-    broadcast; otherwise the planner and AQE choose from runtime sizes."""
-    keys = symbols.select("symbol").distinct()
-    if bounded:
-        keys = F.broadcast(keys)
-    return bars.join(keys, "symbol", "left_semi")
+def restrict_to(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Rows of the listed symbols.  Landed rows can be restricted before they
+    are cleaned, which spares the other symbols' rows the shuffle."""
+    return bars.join(symbols.select("symbol"), "symbol", "left_semi")
 
 
 def price_scan(bars: DataFrame, universe: DataFrame | None = None,
@@ -59,7 +55,7 @@ def price_scan(bars: DataFrame, universe: DataFrame | None = None,
     filter reaches the Parquet scan; the universe is one page's members."""
     rows = bars.where((F.col("date") >= F.lit(start).cast("date")) & (F.col("date") < F.lit(end).cast("date")))
     if universe is not None:
-        rows = restrict_to(rows, universe, bounded=True)
+        rows = restrict_to(rows, universe)
     return rows
 
 
