@@ -237,7 +237,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
     component.  Other columns of ``docs`` are not read.
     """
     grouped = staged(spark, _grouped(spark, docs, [id_column], text, shingle, radius), "grouped")
-    smallest = grouped.groupBy("root").agg(F.min(id_column).alias("component_id"))
+    # Written first, so that the join below can split the rows of a very large group.
+    smallest = staged(spark, grouped.groupBy("root").agg(F.min(id_column).alias("component_id")), "smallest")
     return (grouped.join(smallest, "root")
             .select(id_column, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
