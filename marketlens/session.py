@@ -57,15 +57,3 @@ def job_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique location below the shared folder (one per call)."""
     return job_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
-
-
-def cut_lineage(spark: SparkSession, df):
-    """Materialise ``df`` as a reliable checkpoint in the shared folder.
-
-    Used where a plan would otherwise re-run a long lineage after an executor
-    loss.  The checkpoint files survive executor loss, unlike a local cut.
-    """
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(job_path(spark, "checkpoints"))
-    return df.checkpoint(eager=True)
