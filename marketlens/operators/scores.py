@@ -146,6 +146,31 @@ def with_technical_score(recent: DataFrame, name: str = "technical_score") -> Da
     return snap.select(*recent.columns, _weighted_total(scores).alias(name))
 
 
+def _settled(value: Column, other: Column, tolerance: float = 1e-9) -> Column:
+    """``value``, or ``other`` where the two differ only by rounding."""
+    near = F.abs(value - other) < tolerance * F.greatest(F.abs(value), F.abs(other))
+    return F.when(near, other).otherwise(value)
+
+
+def with_running_score(rows: DataFrame, n: int = 10, name: str = "technical_score") -> DataFrame:
+    """Every row with the technical score that its symbol had on that day,
+    over the ``n`` rows up to it.  Values that a score rule compares count as
+    equal if they differ only by rounding."""
+    series = by_symbol()
+    recent = series.rowsBetween(1 - n, 0)
+    extremes = [pick(c).over(recent).alias(f"{side}_{c}")
+                for c in ("sma", "wma") for side, pick in (("min", F.min), ("max", F.max))]
+    paired = rows.select("*", *extremes, *[F.lag(c).over(series).alias(f"_{c}") for c in INDICATOR_COLUMNS])
+    last = {c: F.col(c) for c in INDICATOR_COLUMNS}
+    last["macd_signal"] = _settled(F.col("macd_signal"), F.col("macd"))
+    last["fast_d"] = _settled(F.col("fast_d"), F.col("fast_k"))
+    last["adxr"] = _settled(_settled(F.col("adxr"), F.lit(25.0)), F.lit(20.0))
+    snap = paired.select("*", *[value.alias(f"last_{c}") for c, value in last.items()],
+                         *[_settled(F.col(f"_{c}"), F.col(c)).alias(f"prev_{c}") for c in INDICATOR_COLUMNS])
+    scores = {rule: score(snap).cast("double") for rule, score in SCORE_RULES.items()}
+    return snap.select(*rows.columns, _weighted_total(scores).alias(name))
+
+
 def attach_score(rows: DataFrame, scores: DataFrame, score_col: str = "technical_score",
                  name: str = "score") -> DataFrame:
     """Copies each symbol's score to all its rows: 0 when the symbol has no

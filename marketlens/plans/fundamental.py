@@ -117,6 +117,16 @@ def fundamental_score_job(spark: SparkSession, tables_dir: str, output: str | No
     return table_replace(fu.score_mart(mart), base)
 
 
+def fundamental_mart(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The full serving table: every statement measure, ratio and overview
+    field per symbol and fiscal year, with the score; replaces the previous one."""
+    p = _payloads(spark, tables_dir)
+    base = output or fresh_path(spark, "full_fundamental_mart")
+    mart = table_replace(fu.full_mart(pl.balance_sheet_rows(p), pl.cash_flow_rows(p), pl.income_statement_rows(p),
+                                      pl.overview_rows(p)), f"{base}_unscored")
+    return table_replace(fu.score_mart(mart, {"pe_ratio": "PERatio", "eps": "EPS"}), base)
+
+
 # --- SQL statements of what the jobs return (DuckDB) -------------------------
 
 def _num(expr: str) -> str:
@@ -239,6 +249,15 @@ SELECT j.symbol, j.fiscal_date, j.totalLiabilities AS total_liabilities,
          AS fundamental_score
 FROM j JOIN m USING (symbol, fiscal_date) JOIN s USING (symbol, fiscal_date)"""
 
+# The full serving table.
+FUNDAMENTAL_MART_SQL = _MART_CTE + f"""
+SELECT j.* EXCLUDE (lagged_equity), {", ".join(f"m.{c}" for c in _RATIO_EXPRS)}, ov.* EXCLUDE (symbol, EBITDA),
+       100 * (0.20 * (1 - s.pe_ratio) + 0.15 * (1 - s.debt_to_equity) + 0.15 * s.return_on_equity
+              + 0.10 * s.current_ratio + 0.15 * s.gross_margin + 0.10 * s.quick_ratio + 0.15 * s.eps)
+         AS fundamental_score
+FROM j JOIN m ON m.symbol = j.symbol AND m.fiscal_date = j.fiscal_date
+JOIN s ON s.symbol = j.symbol AND s.fiscal_date = j.fiscal_date LEFT JOIN ov ON ov.symbol = j.symbol"""
+
 # Every cell of every annual report in the parseable payloads, the report
 # index counting from 0: 'None' and '-' become -1, other text its number.
 CLEAN_SENTINELS_SQL = """

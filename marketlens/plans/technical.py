@@ -257,6 +257,33 @@ SELECT symbol, {" + ".join(f"{w} * {name}" for name, w in _SCORE_WEIGHTS.items()
 """
 
 
+def _settled_sql(value: str, other: str) -> str:
+    return (f"CASE WHEN abs({value} - {other}) < 1e-9 * greatest(abs({value}), abs({other})) "
+            f"THEN {other} ELSE {value} END")
+
+
+# The technical score of every bar as if it were its symbol's newest, in
+# ``total``; compared values that differ only by rounding count as equal.
+RUNNING_SCORE_CTE = f"""
+WITH tj AS ({TECHNICAL_JOIN_SQL}),
+pairs AS (
+  SELECT symbol, date, {", ".join(f"{c} AS last_{c}, lag({c}) OVER s AS before_{c}" for c in _SNAPSHOT_VALUES)},
+         min(sma) OVER r AS min_sma, max(sma) OVER r AS max_sma, min(wma) OVER r AS min_wma, max(wma) OVER r AS max_wma
+  FROM tj WINDOW s AS (PARTITION BY symbol ORDER BY date),
+                 r AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)),
+snap AS (
+  SELECT * REPLACE ({_settled_sql("last_macd_signal", "last_macd")} AS last_macd_signal,
+                    {_settled_sql("last_fast_d", "last_fast_k")} AS last_fast_d,
+                    CASE WHEN abs(last_adxr - 25) < 25e-9 THEN 25 WHEN abs(last_adxr - 20) < 20e-9 THEN 20
+                         ELSE last_adxr END AS last_adxr),
+         {", ".join(f"{_settled_sql(f'before_{c}', f'last_{c}')} AS prev_{c}" for c in _SNAPSHOT_VALUES)}
+  FROM pairs),
+scores AS (SELECT symbol, date, {", ".join(f"CAST({rule} AS DOUBLE) AS {name}" for name, rule in _SCORE_RULES.items())}
+           FROM snap),
+total AS (SELECT symbol, date, {" + ".join(f"{w} * {name}" for name, w in _SCORE_WEIGHTS.items())} AS technical_score
+          FROM scores)"""
+
+
 # The watchlist's ten newest rows per symbol (indicators on the whole
 # history) and the technical score of those rows on each of them.
 _WATCHLIST_ROWS_CTE = f"""
