@@ -8,6 +8,7 @@ only the assistant's words are trained on.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import let
@@ -63,25 +64,37 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", order: str = "
     is NULL come first.
 
     A part covers ``part_turns`` consecutive values of ``order``, so a
-    conversation of any length is rendered by many tasks; a participant has a
-    record for each part in which they speak.  Should more messages than
-    that share one part, it is divided by hash.
+    conversation of any length is rendered by many tasks.  Should more
+    messages than that share one part, it is divided into pieces of as many,
+    in the order of the turns.  Every participant of the conversation has a
+    record for every piece, also where they are silent, and each piece begins
+    with what the narrators said in the earlier ones.
     """
+    narrates = F.coalesce(F.col("speaker").isin(*narrators), F.lit(False))
+    turn = F.struct("order", "speaker", "text")
     said = (turns.select(F.col(conversation).alias("conversation"), F.col(order).alias("order"),
                          F.col(speaker).cast("string").alias("speaker"), F.col(text).alias("text"))
             .groupBy("conversation", "order", "speaker", "text").agg(F.count("*").alias("copies"))
-            .withColumn("part", F.coalesce(F.floor(F.col("order") / part_turns), F.lit(0)).cast("long")))
-    full = (said.groupBy(F.coalesce(F.col("conversation").cast("string"), F.lit("")).alias("of"), "part")
-            .agg(F.count("*").alias("n")).filter(F.col("n") > part_turns)
-            .select("of", "part", F.ceil(F.col("n") / part_turns).cast("int").alias("pieces")))
-    said = (said.withColumn("of", F.coalesce(F.col("conversation").cast("string"), F.lit("")))
-            .join(full, ["of", "part"], "left")
-            .withColumn("piece", F.coalesce(F.pmod(F.xxhash64("order", "speaker", "text"), F.col("pieces")), F.lit(0))))
-    dialogue = said.groupBy("of", "part", "piece", "conversation").agg(
-        F.sort_array(F.collect_list(F.struct("order", "speaker", "text"))).alias("turns"))
-    speakers = F.array_distinct(F.filter(F.transform("turns", lambda t: t["speaker"]),
-                                         lambda s: s.isNotNull() & ~s.isin(*narrators)))
-    seen = dialogue.withColumn("me", F.explode(speakers))
+            .withColumn("part", F.coalesce(F.floor(F.col("order") / part_turns), F.lit(0)).cast("long"))
+            # A join key that is never NULL and tells a NULL id from an empty one.
+            .withColumn("of", F.coalesce(F.concat(F.lit("="), F.col("conversation").cast("string")), F.lit(""))))
+    rank = F.row_number().over(W.partitionBy("of", "part").orderBy("order", "speaker", "text")) - 1
+    dialogue = (said.withColumn("piece", F.floor(rank / part_turns))
+                .groupBy("of", "part", "piece", "conversation").agg(F.sort_array(F.collect_list(turn)).alias("turns")))
+    # What the pieces of a divided conversation need to know of each other.
+    shared = (said.groupBy("of").agg(
+        F.collect_set(F.when(~narrates, F.col("speaker"))).alias("speakers"),
+        F.sort_array(F.collect_list(F.when(narrates, turn))).alias("narrated"),
+        F.collect_set("part").alias("parts"), F.count("*").alias("n"))
+        .filter((F.size("parts") > 1) | (F.col("n") > part_turns))
+        .select("of", F.explode("parts").alias("part"), "speakers", "narrated"))
+    own = F.array_distinct(F.filter(F.transform("turns", lambda t: t["speaker"]),
+                                    lambda s: s.isNotNull() & ~s.isin(*narrators)))
+    earlier = F.filter("narrated", lambda t: t < F.get("turns", F.lit(0)))
+    seen = (dialogue.join(shared, ["of", "part"], "left")
+            .withColumn("turns", F.when(F.col("narrated").isNull(), F.col("turns"))
+                        .otherwise(F.concat(earlier, "turns")))
+            .withColumn("me", F.explode(F.coalesce("speakers", own))))
     return (seen.withColumn("record", _rendered(F.col("turns"), F.col("me"), narrators))
             .select(F.col("conversation").alias(conversation), "part", "piece", F.col("me").alias("perspective"),
                     "record.*"))

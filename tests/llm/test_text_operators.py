@@ -36,6 +36,27 @@ def test_long_conversations_are_divided_without_loss(spark):
     assert sorted(int(m["content"]) for r in rows for m in r["messages"]) == list(range(300))
 
 
+def test_every_part_of_a_long_dialogue_is_whole_for_every_participant(spark):
+    # A made-up dialogue: two prompts, a guest who speaks once, and a turn number that is used twice.
+    said = [(0, "system", "Be kind."), *((k, ["ann", "bob"][k % 2], f"say {k}") for k in range(1, 25)),
+            (7, "cy", "hello"), (13, "system", "Be brief.")]
+    frame = spark.createDataFrame([(i, *t) for i in (None, "", "a") for t in said],
+                                  "conv_id string, turn long, role string, text string")
+    rows = chat.perspectives(frame, part_turns=8).orderBy("part", "piece").collect()
+    ordered = [text for _, _, text in sorted(said)]
+    for conversation in (None, "", "a"):
+        for me in ("ann", "bob", "cy"):
+            own = [r for r in rows if (r["conv_id"], r["perspective"]) == (conversation, me)]
+            parts = [[m["content"] for m in r["messages"]] for r in own]
+            assert [(r["part"], r["piece"]) for r in own] == [(0, 0), (0, 1), (1, 0), (1, 1), (2, 0), (3, 0)]
+            assert all(p[0] == "Be kind." for p in parts)
+            assert [p[1] == "Be brief." for p in parts] == [False, False, False, True, True, True]
+            fresh = [text for k, p in enumerate(parts) for text in p if k == 0 or text not in sum(parts[:k], [])]
+            assert fresh == ordered
+            trained = [r["text"][s["start"]:s["end"]] for r in own for s in r["trained_spans"]]
+            assert trained == [f"{text}<|im_end|>" for _, who, text in sorted(said) if who == me]
+
+
 def test_grades_hold_on_unseen_texts(spark):
     """Made-up texts whose worst words tell their grade."""
     rng = random.Random(1)
