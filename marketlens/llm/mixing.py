@@ -71,9 +71,11 @@ def mix(spark: SparkSession, docs: DataFrame, size: Column, weights: tuple[float
     per_task = staged(spark, staged_rows.groupBy(F.col("__source").alias("source"), task)
                       .agg(F.sum("__size").alias("words")), "task-sizes")
     sizes = per_task.groupBy("source").agg(F.sum("words").alias("source_size"))
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    # Rounded before it is divided, so that a target just below a whole epoch counts as one.
+    wanted = F.round("target").cast("long")
+    epochs = F.when(F.col("source_size") > 0, F.floor(wanted / F.col("source_size"))).otherwise(0)
     plan = staged(spark, budgets(sizes, weights, max_epochs).withColumn("epochs", epochs.cast("int"))
-                  .withColumn("rest", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")),
+                  .withColumn("rest", wanted - F.col("epochs") * F.col("source_size")),
                   "budgets")
 
     # The task in which the started epoch ends, and the last row that it takes there.

@@ -74,6 +74,12 @@ def test_mix_meets_each_budget_to_the_word(spark):
     assert mixing.mixed_documents(spark, docs.where("false"), size).count() == 0
 
 
+def test_a_target_just_below_the_whole_source_takes_all_of_it(spark):
+    docs = spark.createDataFrame([(1, "a", 10), (2, "b", 12), (3, "b", 9)], "doc_id long, source string, words long")
+    rows = mixing.mix(spark, docs, F.col("words"), weights=(1, 2)).collect()
+    assert {r["doc_id"]: r["size"] * r["copies"] + r["part"] for r in rows} == {1: 10, 2: 12, 3: 9}
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 17, 1000, 4097])
 def test_permutation_hits_every_place_once(n):
     assert sorted(training_order.permute(np.arange(n), n, key=3)) == list(range(n))
