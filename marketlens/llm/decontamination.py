@@ -13,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import shingles, staged, words
+from marketlens.llm.common import let, shingles, staged, words
 
 SHINGLE = 5
 BROADCAST_ROWS = 2_000_000
 
 
-def _word_shingles(text: Column) -> Column:
-    return shingles(words(F.lower(text)), SHINGLE)
+def _word_shingles(text: Column, shorter: tuple[int, ...] = ()) -> Column:
+    """The text's shingles of the usual length, then those of each ``shorter`` one."""
+    return let(words(F.lower(text)), lambda w: F.concat(*[shingles(w, n) for n in (SHINGLE, *shorter)]))
 
 
 def minimum_hashes(n: Column, containment: float) -> Column:
@@ -40,8 +41,9 @@ def contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, contain
 
     Returns the document's id, ``row`` and ``check`` (hashes that tell rows
     with the same id apart by their text), the item's id and
-    ``containment``, at least the asked one.  Case is ignored.  Items of
-    fewer than five words are found only in documents of the same words.
+    ``containment``, at least the asked one.  Case is ignored.  An item of
+    fewer than five words is a single shingle, searched among the runs of as
+    many words in each document.
     NULL and empty texts contain nothing and are contained in nothing;
     repeated items and documents give one pair.
     """
@@ -49,18 +51,21 @@ def contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, contain
                         F.xxhash64(id_column, text).alias("row"), F.xxhash64(text, id_column).alias("check"))
     asked = staged(spark, items.select(F.col(item_id).alias("item"), F.array_distinct(_word_shingles(F.col(text)))
                                        .alias("parts")).filter("size(parts) > 0").distinct(), "items")
+    length = F.size(F.split(F.get("parts", F.lit(0)), " "))
+    shorter = tuple(sorted(r["n"] for r in asked.select(length.alias("n")).filter(F.col("n") < SHINGLE)
+                           .distinct().collect()))
     hashes = F.sort_array(F.transform("parts", lambda s: F.xxhash64(s)))
     sketch = staged(spark, asked.select("item", F.explode(
         F.slice(hashes, F.lit(1), minimum_hashes(F.size("parts"), containment))).alias("hash")).distinct(), "sketch")
     if sketch.count() <= BROADCAST_ROWS:
         sketch = F.broadcast(sketch)
-    found = (keyed.select("row", "check", F.explode(F.transform(_word_shingles(F.col("body")), lambda s: F.xxhash64(s)))
-                          .alias("hash"))
+    runs = _word_shingles(F.col("body"), shorter)
+    found = (keyed.select("row", "check", F.explode(F.transform(runs, lambda s: F.xxhash64(s))).alias("hash"))
              .join(sketch, "hash").select("row", "check", "item").distinct())
     candidates = staged(spark, found.join(asked, "item"), "candidates")
     held = F.size(F.array_intersect("parts", "own")) / F.size("parts")
     rows = keyed.join(candidates.select("row", "check").distinct(), ["row", "check"], "left_semi")
-    return (rows.select("id", "row", "check", F.array_distinct(_word_shingles(F.col("body"))).alias("own"))
+    return (rows.select("id", "row", "check", F.array_distinct(runs).alias("own"))
             .join(candidates, ["row", "check"])
             .select(F.col("id").alias(id_column), "row", "check", F.col("item").alias(item_id),
                     held.alias("containment"))

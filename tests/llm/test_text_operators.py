@@ -118,12 +118,12 @@ def test_contained_items_are_found_exactly(spark):
         filler = rng.choices(words, k=rng.choice([0, 50, 2000]))
         docs += [(k, " ".join(filler + cut).upper())] * (1 + k % 2)
 
-    def parts(text):
+    def parts(text, n=5):
         w = (text or "").lower().split()
-        return {" ".join(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+        return {" ".join(w[i:i + n]) for i in range(max(1, len(w) - n + 1))} if w else set()
 
     want = {(d, i) for d, text in docs for i, item in items
-            if parts(item) and len(parts(item) & parts(text)) >= 0.8 * len(parts(item))}
+            if parts(item) and len(parts(item) & parts(text, min(5, len(item.split())))) >= 0.8 * len(parts(item))}
     doc_frame = spark.createDataFrame(docs, "doc_id long, text string")
     item_frame = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.contaminated(spark, doc_frame, item_frame).collect()
@@ -132,6 +132,17 @@ def test_contained_items_are_found_exactly(spark):
     assert clean.count() == sum(d not in {w for w, _ in want} for d, _ in docs)
 
 
+def test_items_of_a_few_words_are_found_inside_longer_documents(spark):
+    docs = spark.createDataFrame([(1, "They said Forty  two, again and again."), (2, "forty and two, again"),
+                                  (3, "yes"), (4, "oh yes it is so"), (5, "yesterday it was so too")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, "forty two,"), (2, "Yes"), (3, "it is so"), (4, "said forty two, again and")],
+                                  "item_id long, text string")
+    found = decontamination.contaminated(spark, docs, items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (1, 4), (3, 2), (4, 2), (4, 3)]
+    assert [r["doc_id"] for r in decontamination.drop_contaminated(spark, docs, items).orderBy("doc_id").collect()] == [2, 5]
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
             "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
             "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
