@@ -9,8 +9,8 @@ To find the links without comparing every pair, the 64 bits are cut into
 whole blocks, so each fingerprint is filed once under every pair of blocks
 and compared only with those filed beside it.  The comparison is bit-sliced:
 the fingerprints of a file are stored as bit planes, distances grow in
-bitwise counters for all of them at once, and a file is abandoned as soon as
-every distance has passed the radius.
+bitwise counters for all of them at once, and a block of 64 fingerprints is
+abandoned as soon as every distance in it has passed the radius.
 """
 
 from __future__ import annotations
@@ -108,12 +108,14 @@ def planes_of(prints: np.ndarray) -> np.ndarray:
     return np.packbits(np.ascontiguousarray(bits.T), axis=1, bitorder="little").view("<u8")
 
 
-def near(queries: np.ndarray, planes: np.ndarray, radius: int) -> np.ndarray:
+def near(queries: np.ndarray, planes: np.ndarray, radius: int, ignored: np.ndarray | None = None) -> np.ndarray:
     """For each query a packed row of the fingerprints within ``radius`` bits.
 
     The distances live in binary counters of one bit plane per digit; a
     carry out of the top digit, or a count above the radius, marks a
-    fingerprint as too far for good.
+    fingerprint as too far for good.  Words of 64 fingerprints that are too
+    far from all queries are abandoned.  ``ignored`` marks, in rows like the
+    result's, fingerprints that count as too far from the start.
     """
     digits = max(1, radius.bit_length())
     spare = (1 << digits) - 1 - radius
@@ -121,16 +123,22 @@ def near(queries: np.ndarray, planes: np.ndarray, radius: int) -> np.ndarray:
     full = np.uint64(0xFFFFFFFFFFFFFFFF)
     # Counters start at the spare count, so that passing the radius overflows.
     counter = [np.full(shape, full if spare >> d & 1 else 0, dtype=np.uint64) for d in range(digits)]
-    far = np.zeros(shape, dtype=np.uint64)
+    far = np.zeros(shape, dtype=np.uint64) if ignored is None else ignored.copy()
+    open_words = np.arange(shape[1])
     for b in range(BITS):
         asked = (np.uint64(0) - (queries >> np.uint64(b) & np.uint64(1)))[:, None]
-        carry = asked ^ planes[b]
+        carry = asked ^ planes[b][open_words]
         for digit in counter:
             carry, digit[:] = digit & carry, digit ^ carry
         far |= carry
-        if b % 8 == 7 and (far == full).all():
-            break
-    return ~far
+        if b % 8 == 7 and not (within := (far != full).any(axis=0)).all():
+            open_words, far = open_words[within], np.compress(within, far, axis=1)
+            counter = [np.compress(within, digit, axis=1) for digit in counter]
+            if not len(open_words):
+                break
+    hits = np.zeros(shape, dtype=np.uint64)
+    hits[:, open_words] = ~far
+    return hits
 
 
 def spanning_links(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,9 +146,15 @@ def spanning_links(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndar
     do, one per member of a group instead of one per pair."""
     planes = planes_of(prints)
     n = len(prints)
-    hits = np.concatenate([near(prints[i:i + QUERIES], planes, radius) for i in range(0, n, QUERIES)])
     valid = np.packbits(np.arange(planes.shape[1] * 64) < n, bitorder="little").view("<u8")
-    hits &= valid
+
+    def hits_of(rows: np.ndarray) -> np.ndarray:
+        # Each is at distance zero from itself, which would keep its word from being abandoned.
+        own = np.zeros((len(rows), planes.shape[1]), dtype=np.uint64)
+        own[np.arange(len(rows)), rows // 64] = np.uint64(1) << (rows % 64).astype(np.uint64)
+        return near(prints[rows], planes, radius, own | ~valid) | own
+
+    hits = np.concatenate([hits_of(np.arange(i, min(i + QUERIES, n))) for i in range(0, n, QUERIES)])
     linked = np.flatnonzero(np.bitwise_count(hits).sum(axis=1) > 1)
     seen = np.zeros(n, dtype=bool)
     unseen = valid.copy()

@@ -73,6 +73,23 @@ def test_bit_planes_give_exact_distances():
         assert (bits == (np.bitwise_count(prints[:, None] ^ prints) <= radius)).all()
 
 
+def test_comparison_ends_once_all_others_are_too_far(monkeypatch):
+    read, planes_of = [], simhash.planes_of
+
+    class Planes(np.ndarray):
+        def __getitem__(self, bit):
+            read.append(bit)
+            return np.asarray(self)[bit]
+
+    monkeypatch.setattr(simhash, "planes_of", lambda prints: planes_of(prints).view(Planes))
+    prints = np.random.default_rng(0).integers(0, 2**63, 700, dtype=np.uint64)
+    assert len(simhash.spanning_links(prints, 3)[0]) == 0
+    assert max(read) < simhash.BITS - 1
+    prints[650] = prints[3] ^ np.uint64(5)
+    heads, members = simhash.spanning_links(prints, 3)
+    assert (heads.tolist(), members.tolist()) == ([prints[3]], [prints[650]])
+
+
 def test_a_divided_file_loses_no_link(spark):
     """A made-up chain of neighbours, with files far larger than a part."""
     chain = [0]
