@@ -10,6 +10,7 @@ from marketlens.llm import (
     common,
     decision_list,
     decontamination,
+    exact_duplicates,
     mixing,
     personal_data,
     quality,
@@ -17,6 +18,7 @@ from marketlens.llm import (
     simhash,
     text_statistics,
     training_order,
+    vector_clusters,
 )
 from marketlens.llm.tokens import default_ranks
 from marketlens.sources.tables import read_table
@@ -107,3 +109,34 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
               for number, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2("base_text", 256).alias("base_sha256"),
                         F.col("spans_text").alias("spans"))
+
+
+def exact_copies(spark: SparkSession, tables: str, batches: int = 2) -> DataFrame:
+    """Groups of documents with equal texts, found batch by batch.
+
+    Documents are dealt to ``batches`` by their hashed id and added one batch
+    after another, each screened against the ones before.  White space and
+    NULL don't count; of each group the longest text stays, then the smallest
+    id.
+    """
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches).cast("long"))
+    snapshots: list[exact_duplicates.Snapshot] = []
+    for number in range(batches):
+        snapshots.append(exact_duplicates.add_batch(spark, docs.filter(batch == number), snapshots))
+    return exact_duplicates.duplicates(spark, snapshots).select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, tables: str, size: int = 64, seed: int = 2) -> DataFrame:
+    """Cluster of every embedding with exactly ``size`` finite components.
+
+    Components are scaled by 256 and rounded down to integers.  The first
+    centroids are the vectors with the smallest hashes of ``seed`` and id.
+    """
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", "embedding")
+    usable = (F.size("embedding") == size) & F.forall("embedding", lambda x: F.coalesce(
+        ~F.isnan(x) & (F.abs(x) != float("inf")), F.lit(False)))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    order = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))), 256)
+    return vector_clusters.cluster(spark, vectors.filter(usable).withColumn("vector", scaled), order)
