@@ -111,8 +111,9 @@ def add_batch(spark: SparkSession, docs: DataFrame, earlier: list[Snapshot], id_
     if earlier:
         same = reduce(DataFrame.unionByName, [
             texts.join(staged(spark, screened(groups, old), "screened"), "digest")
-            .join(old.texts.select("digest", F.col("body").alias("old")), "digest").filter("body = old")
-            .select("digest", F.lit(old.number).alias("first")) for old in earlier])
+            .join(old.texts.select("digest", F.col("body").alias("old")), "digest")
+            # A filter on equal texts would become a join key and shuffle every old text.
+            .select("digest", F.when(F.col("body") == F.col("old"), old.number).alias("first")) for old in earlier])
         groups = groups.join(same.groupBy("digest").agg(F.min("first").alias("first")), "digest", "left")
         origin = F.coalesce("first", origin)
     groups = staged(spark, groups.select("digest", "n", "keep", origin.alias("origin")), "groups")
