@@ -3,6 +3,7 @@ DuckDB connection over the same Parquet tables."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -63,6 +64,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]")
+        elif s.dtype == object and s.notna().any() and s.dropna().map(lambda v: isinstance(v, datetime.date)).all():
+            out[c] = pd.to_datetime(s).astype("datetime64[us]")
         elif s.dtype == object:
             out[c] = s.map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v)
     return out
