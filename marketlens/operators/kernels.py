@@ -31,7 +31,7 @@ def ema(x: np.ndarray, n: int) -> np.ndarray:
     return smooth(x, n, 2.0 / (n + 1))
 
 
-def _safe(num: np.ndarray, den: np.ndarray) -> np.ndarray:
+def ratio_or_zero(num: np.ndarray, den: np.ndarray) -> np.ndarray:
     """num / den with 0 where den is 0 (NaN inputs stay NaN)."""
     out = np.zeros_like(num)
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -63,9 +63,9 @@ def adxr(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 10) -> n
     mdm = np.where((down > up) & (down > 0), down, 0.0)
     tr = np.maximum.reduce([high[1:] - low[1:], np.abs(high[1:] - close[:-1]), np.abs(low[1:] - close[:-1])])
     s_p, s_m, s_t = (smooth(v, n, 1.0 / n) for v in (pdm, mdm, tr))
-    pdi = 100.0 * _safe(s_p, s_t)
-    mdi = 100.0 * _safe(s_m, s_t)
-    dx = 100.0 * _safe(np.abs(pdi - mdi), pdi + mdi)
+    pdi = 100.0 * ratio_or_zero(s_p, s_t)
+    mdi = 100.0 * ratio_or_zero(s_m, s_t)
+    dx = 100.0 * ratio_or_zero(np.abs(pdi - mdi), pdi + mdi)
     adx = np.full(m - 1, np.nan)
     first = n - 1  # first dx value (row n + 1 overall)
     if m - 1 > first:
@@ -90,14 +90,14 @@ def stoch_rsi(close: np.ndarray, n: int = 10, k: int = 6, d: int = 3):
     loss = np.maximum(-change, 0.0)
     g = smooth(gain, n, 1.0 / n)
     lo = smooth(loss, n, 1.0 / n)
-    rsi = 100.0 * _safe(g, g + lo)
+    rsi = 100.0 * ratio_or_zero(g, g + lo)
     kk = np.full(m - 1, np.nan)
     first = n - 1 + k - 1
     if m - 1 > first:
         windows = np.lib.stride_tricks.sliding_window_view(rsi[n - 1:], k)
         lo_w = windows.min(axis=1)
         hi_w = windows.max(axis=1)
-        kk[first:] = 100.0 * _safe(rsi[first:] - lo_w, hi_w - lo_w)
+        kk[first:] = 100.0 * ratio_or_zero(rsi[first:] - lo_w, hi_w - lo_w)
     dd = np.full(m - 1, np.nan)
     if m - 1 > first:
         dd[first:] = smooth(kk[first:], d, 2.0 / (d + 1))
