@@ -90,15 +90,15 @@ def merge_deltas(spark: SparkSession, path: str, deltas: DataFrame, late: str =
 
     Every merge appends a load of its own and rewrites none.  The mark covers
     all earlier loads, so merging the same rows again, in any order, inserts
-    nothing.
+    nothing.  Rows whose close doesn't parse are kept below ``rejects_path``
+    as landed, and counted per file (see ``write_rejects``).
     """
     store = HistoryStore(spark, path)
     load = new_load()
-    parsed = hist.parse_close_deltas(deltas)
     if rejects_path is not None:
-        parsed.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(f"{rejects_path}/{load}")
-    inserts = hist.merge_rows(store.read(), hist.latest_per_key(parsed), late)
-    store.write_load(store.stage(inserts, load), load)
+        hist.write_rejects(deltas, rejects_path, load)
+    inserts = hist.merge_rows(store.read(), hist.latest_per_key(hist.parse_close_deltas(deltas)), late, store.mark())
+    store.write_load(inserts if late == "drop" else store.stage(inserts, load), load)
     return store.read()
 
 
@@ -122,8 +122,7 @@ def close_merge_audit(spark: SparkSession, tables_dir: str, rejects: str | None
     are written with their original text."""
     t = Tables(spark, tables_dir)
     landed = t.close_deltas
-    (landed.where(hist.parse_decimal_text(F.col("close")).isNull())
-     .write.mode("overwrite").parquet(rejects or fresh_path(spark, "close_rejects")))
+    hist.rejected_rows(landed).write.mode("overwrite").parquet(rejects or fresh_path(spark, "close_rejects"))
     target = t.daily_bars.where(F.col("date") >= F.lit("2018-01-01").cast("date"))
     return hist.merge_audit(target, landed)
 
@@ -150,13 +149,11 @@ def watchlist_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def watchlist_closes_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Watchlist close history written as a headed CSV folder (replacing the
-    last export), returned as read back from the CSV."""
-    base = output or fresh_path(spark, "watchlist_closes")
-    history = close_history_backfill(spark, tables_dir, output=f"{base}_history")
-    watch = screen.volume_screen_job(spark, tables_dir).select("symbol")
-    rows = history.join(watch, "symbol").select("symbol", "date", "close")
-    csv_path = f"{base}_csv"
+    """Close history of the watchlist since 2018 written as a headed CSV folder
+    (replacing the last export), returned as read back from the CSV.  Other
+    symbols' bars are dropped before any shuffle."""
+    rows = watchlist_closes(spark, tables_dir).where(F.col("date") >= F.lit("2018-01-01").cast("date"))
+    csv_path = f"{output or fresh_path(spark, 'watchlist_closes')}_csv"
     write_csv(rows, csv_path)
     return spark.read.schema("symbol string, date date, close double").option("header", True).csv(csv_path)
 
