@@ -8,10 +8,9 @@ only the assistant's words are trained on.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import let
+from marketlens.llm.common import let, ranked, staged
 
 PART = 64
 END = "<|im_end|>\n"
@@ -66,21 +65,26 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", order: str = "
     A part covers ``part_turns`` consecutive values of ``order``, so a
     conversation of any length is rendered by many tasks.  Should more
     messages than that share one part, it is divided into pieces of as many,
-    in the order of the turns.  Every participant of the conversation has a
+    in the order of the turns, which many tasks find together.  Every participant of the conversation has a
     record for every piece, also where they are silent, and each piece begins
     with what the narrators said in the earlier ones.
     """
     narrates = F.coalesce(F.col("speaker").isin(*narrators), F.lit(False))
     turn = F.struct("order", "speaker", "text")
-    said = (turns.select(F.col(conversation).alias("conversation"), F.col(order).alias("order"),
+    rows = (turns.select(F.col(conversation).alias("conversation"), F.col(order).alias("order"),
                          F.col(speaker).cast("string").alias("speaker"), F.col(text).alias("text"))
-            .groupBy("conversation", "order", "speaker", "text").agg(F.count("*").alias("copies"))
             .withColumn("part", F.coalesce(F.floor(F.col("order") / part_turns), F.lit(0)).cast("long"))
             # A join key that is never NULL and tells a NULL id from an empty one.
             .withColumn("of", F.coalesce(F.concat(F.lit("="), F.col("conversation").cast("string")), F.lit(""))))
-    rank = F.row_number().over(W.partitionBy("of", "part").orderBy("order", "speaker", "text")) - 1
-    dialogue = (said.withColumn("piece", F.floor(rank / part_turns))
-                .groupBy("of", "part", "piece", "conversation").agg(F.sort_array(F.collect_list(turn)).alias("turns")))
+    said = rows.distinct()
+    crowded = staged(turns.sparkSession, rows.groupBy("of", "part").agg(F.count("*").alias("n"))
+                     .filter(F.col("n") > part_turns).select("of", "part"), "crowded-parts")
+    pieces = said.withColumn("piece", F.lit(0).cast("long"))
+    if not crowded.isEmpty():
+        divided = ranked(turns.sparkSession, said.join(crowded, ["of", "part"]), ["of", "part"],
+                         ["order", "speaker", "text"]).withColumn("piece", F.floor(F.col("rank") / part_turns))
+        pieces = pieces.join(crowded, ["of", "part"], "left_anti").unionByName(divided.drop("rank"))
+    dialogue = (pieces.groupBy("of", "part", "piece", "conversation").agg(F.sort_array(F.collect_list(turn)).alias("turns")))
     # What the pieces of a divided conversation need to know of each other.
     shared = (said.groupBy("of").agg(
         F.collect_set(F.when(~narrates, F.col("speaker"))).alias("speakers"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from marketlens.session import fresh_path
@@ -61,6 +62,23 @@ def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def ranked(spark: SparkSession, rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """``rows`` with ``rank``, the place in its group from 0, for groups of any size.
+
+    Rows are range-partitioned and written; only counts per task are summed,
+    so no task holds a whole group.  Columns of ``group`` must not be NULL.
+    """
+    keys = [*group, *order]
+    placed = staged(spark, rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                    .withColumn("__row", F.monotonically_increasing_id()), "ranked")
+    task = F.shiftright("__row", 33).alias("__task")  # the upper bits name the writing task
+    earlier = W.partitionBy(*group).orderBy("__task").rowsBetween(W.unboundedPreceding, -1)
+    runs = (placed.groupBy(*group, task).agg(F.min("__row").alias("__first"), F.count("*").alias("__n"))
+            .withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0))))
+    return (placed.withColumn("__task", task).join(runs, [*group, "__task"])
+            .select(*rows.columns, (F.col("__row") - F.col("__first") + F.col("__before")).alias("rank")))
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Remove a folder that the running job wrote and no longer reads."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

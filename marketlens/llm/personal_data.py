@@ -27,7 +27,7 @@ KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 CANDIDATE = (r"[^\s@|\"'<>()]{1,64}+@[^\s@|\"'<>()]{2,64}+"
@@ -40,6 +40,8 @@ OTHER_CUES = ("version", "isbn", "issn", "doi", "order", "invoice", "page", "par
 # First digits of payment cards, and international dialling codes.
 ISSUERS = r"^(4|5[1-5]|2[2-7]|3[47]|6[05])"
 DIALLING = r"^\+(1|33|34|44|49|39|31|32|41|43)\b"
+# Matches per block of running totals, and characters per cell of spans.
+BLOCK, CELL = 64, 2048
 SPANS = "array<struct<kind:int,start:int,end:int>>"
 
 
@@ -58,6 +60,25 @@ def _well_formed(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
+def running_totals(sizes: Column) -> Column:
+    """The sum of the values up to and with each place.
+
+    Sums of whole blocks are added up first, so that a place adds only those
+    of its own block and thousands of matches in a text cost little.
+    """
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0), lambda sum_, size: sum_ + size)
+
+    def placed(before: Column) -> Column:
+        return F.transform(sizes, lambda _, k: F.get(before, F.floor(k / BLOCK).cast("int")) + total(
+            F.slice(sizes, k - k % BLOCK + 1, k % BLOCK + 1)))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size(sizes) - 1, F.lit(0)), F.lit(BLOCK))
+    blocks = F.transform(starts, lambda start: total(F.slice(sizes, start + 1, F.lit(BLOCK))))
+    return let(blocks, lambda b: let(F.transform(b, lambda _, k: total(F.slice(b, F.lit(1), k))), placed))
+
+
 def located(text: Column, pattern: str) -> Column:
     """All matches of a pattern: ``span``, ``start``, ``end`` (code points, end
     exclusive), ``before`` and ``after``, the text up to the neighbouring
@@ -66,10 +87,9 @@ def located(text: Column, pattern: str) -> Column:
 
     def placed(gaps: Column, matches: Column) -> Column:
         sizes = F.transform(matches, lambda m, k: F.length(F.get(gaps, k)) + F.length(m))
-        return let(sizes, lambda n: F.transform(matches, lambda m, k: let(
-            F.aggregate(F.slice(n, F.lit(1), k + 1), F.lit(0), lambda total, size: total + size),
-            lambda end: F.struct(m.alias("span"), (end - F.length(m)).alias("start"), end.alias("end"),
-                                 F.get(gaps, k).alias("before"), F.get(gaps, k + 1).alias("after")))))
+        return let(let(sizes, running_totals), lambda ends: F.transform(matches, lambda m, k: F.struct(
+            m.alias("span"), (F.get(ends, k) - F.length(m)).alias("start"), F.get(ends, k).alias("end"),
+            F.get(gaps, k).alias("before"), F.get(gaps, k + 1).alias("after"))))
 
     return let(F.split(text, pattern, -1), lambda gaps: let(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda matches: placed(gaps, matches)))
@@ -89,12 +109,26 @@ def fixed_spans(text: Column) -> Column:
         *[F.coalesce(_fixed(text, number, kind), none) for number, kind in enumerate(KINDS)]))).otherwise(none)
 
 
+def by_cell(spans: Column) -> Column:
+    """The spans that reach into each stretch of ``CELL`` characters, one list per stretch."""
+    last = F.coalesce(F.array_max(F.transform(spans, lambda s: s["end"])), F.lit(0))
+    return F.transform(F.sequence(F.lit(0), F.floor(last / CELL).cast("int")), lambda cell: F.filter(
+        spans, lambda s: (s["start"] < (cell + 1) * CELL) & (cell * CELL < s["end"])))
+
+
+def overlaps(cells: Column, span: Column) -> Column:
+    """Whether ``span`` shares a character with a span of ``by_cell``; only those nearby are compared."""
+    own = F.sequence(F.floor(span["start"] / CELL).cast("int"), F.floor((span["end"] - 1) / CELL).cast("int"))
+    return F.exists(own, lambda cell: F.coalesce(F.exists(
+        F.get(cells, cell), lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"])), F.lit(False)))
+
+
 def _vote(personal: Column, other: Column) -> Column:
     return F.when(other, "-").when(personal, "+").otherwise("0")
 
 
 def _judged(match: Column, fixed: Column) -> Column:
-    """The votes on a candidate, one character per labeler, and its features."""
+    """The votes on a candidate, one character per labeler, and its features; ``fixed`` is by cell."""
     span, digits = match["span"], _digits(match["span"])
     near = F.lower(F.right(match["before"], F.lit(30)))
     last, following = F.right(match["before"], F.lit(1)), F.left(match["after"], F.lit(1))
@@ -103,7 +137,7 @@ def _judged(match: Column, fixed: Column) -> Column:
             .when(F.length(digits) >= 13, 2).otherwise(3))
     votes = F.concat(
         # Patterns: well-formed data, and the length that such data has.
-        _vote(F.exists(fixed, lambda f: (f["start"] < match["end"]) & (match["start"] < f["end"])), F.lit(False)),
+        _vote(overlaps(fixed, match), F.lit(False)),
         _vote(mail | F.length(digits).between(9, 19), ~mail & ~F.length(digits).between(8, 19)),
         # Gazetteers: card issuers and dialling codes.
         _vote(F.rlike(span, F.lit(ISSUERS)) & (F.length(digits) >= 13) | F.rlike(span, F.lit(DIALLING)),
@@ -124,7 +158,7 @@ def _judged(match: Column, fixed: Column) -> Column:
 
 def candidates(text: Column, fixed: Column) -> Column:
     """Everything that resembles personal data, with votes and features."""
-    found = F.transform(located(text, CANDIDATE), lambda m: _judged(m, fixed))
+    found = let(by_cell(fixed), lambda cells: F.transform(located(text, CANDIDATE), lambda m: _judged(m, cells)))
     return F.when(F.rlike(text, F.lit("[0-9@]")), found)
 
 
@@ -211,8 +245,8 @@ def find(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text:
         fixed.alias("base"), candidates(whole, fixed).alias("candidates"))).alias("f")).select(id_column, "f.*"),
         "candidates")
     model = train(found)
-    added = F.filter("candidates", lambda c: (model.chance(c["features"]) >= least_chance) & ~F.exists(
-        "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
+    added = let(by_cell(F.col("base")), lambda cells: F.filter(
+        "candidates", lambda c: (model.chance(c["features"]) >= least_chance) & ~overlaps(cells, c)))
     plain = F.transform(added, lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"),
                                                   c["end"].alias("end")))
     spans = F.sort_array(F.concat("base", F.coalesce(plain, F.array().cast(SPANS))))

@@ -132,8 +132,8 @@ def fit(documents: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: i
 
 
 def train(docs: DataFrame, ratings: DataFrame, grade: str, n_grades: int, max_examples: int = 12_000,
-          id_column: str = "doc_id", text: str = "text") -> OrdinalModel:
-    """Fit the model on rated documents.
+          id_column: str = "doc_id", text: str = "text") -> OrdinalModel | None:
+    """Fit the model on rated documents; None if they don't have two different grades.
 
     ``grade`` is an SQL expression over ``ratings``; NULL grades are left out, and a
     document rated several times counts with its lowest grade.  At most
@@ -152,13 +152,15 @@ def train(docs: DataFrame, ratings: DataFrame, grade: str, n_grades: int, max_ex
     examples = (docs.select(id_column, text).join(rated, id_column)
                 .groupBy(id_column).agg(F.min("grade").alias("grade"), F.min(text).alias(text))
                 .select("grade", text).mapInPandas(featurise, "grade int, buckets binary").toPandas())
+    if examples["grade"].nunique() < 2:
+        return None
     # Rows arrive in any order; sorting makes the fit repeatable.
     examples = examples.sort_values(["grade", "buckets"])
     documents = [np.frombuffer(b, dtype=np.int32) for b in examples["buckets"]]
     return fit(documents, examples["grade"].to_numpy(dtype=np.int64), n_grades)
 
 
-def grade_documents(docs: DataFrame, model: OrdinalModel, least_grade: int, least_chance: float = 0.5,
+def grade_documents(docs: DataFrame, model: OrdinalModel | None, least_grade: int, least_chance: float = 0.5,
                     text: str = "text") -> DataFrame:
     """All columns of ``docs`` with ``expected_grade``, ``tail_probability``
     (of ``least_grade`` or better) and ``kept``, true if that is at least
@@ -166,8 +168,14 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, least_grade: int, leas
 
     A text without words has no features and gets the grade that the
     thresholds give to a score of zero.  Existing columns of these names are
-    replaced.  Every row is graded, whole.
+    replaced.  Every row is graded, whole.  Without a model nothing speaks
+    against any document: grades are NULL and all are kept.
     """
+    columns = [c for c in docs.columns if c not in ("expected_grade", "tail_probability", "kept")]
+    if model is None:
+        unknown = F.lit(None).cast("double")
+        return docs.select(*columns, unknown.alias("expected_grade"), unknown.alias("tail_probability"),
+                           F.lit(True).alias("kept"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("expected_grade double, tail_probability double")
@@ -177,7 +185,6 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, least_grade: int, leas
         tails = own.tails(scores)
         return pd.DataFrame({"expected_grade": tails.sum(axis=1), "tail_probability": tails[:, least_grade - 1]})
 
-    columns = [c for c in docs.columns if c not in ("expected_grade", "tail_probability", "kept")]
     return (docs.withColumn("__graded", graded(text))
             .select(*columns, "__graded.*", (F.col("__graded.tail_probability") >= least_chance).alias("kept")))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import tiktoken
@@ -11,6 +12,8 @@ import tiktoken
 # Splits a text into the pieces that are encoded one by one.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKEN = np.dtype("<u2")
+# The splitting gives up on longer runs of blanks; these are encoded in pieces.
+LONG_BLANKS = re.compile(r"(\s{900000})")
 
 
 class Tokenizer:
@@ -29,7 +32,8 @@ class Tokenizer:
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; none for NULL or an empty text."""
-        return np.array(self.encoding.encode_ordinary(text or ""), dtype=TOKEN)
+        pieces = map(self.encoding.encode_ordinary, LONG_BLANKS.split(text or ""))
+        return np.concatenate([np.array(ids, dtype=TOKEN) for ids in pieces])
 
 
 _loaded: dict[str, Tokenizer] = {}

@@ -87,7 +87,7 @@ def packed_sequences(docs: DataFrame, length: int, ranks: str, text: str = "text
 
 
 def materialise(spark: SparkSession, docs: DataFrame, ranks: str, length: int = 4096, per_shard: int = 4096,
-                key: int = 1, path: str | None = None, text: str = "text") -> DataFrame:
+                key: int = 1, path: str | None = None, text: str = "text", max_tasks: int = 10_000) -> DataFrame:
     """Write the training order of ``docs`` and return its index, read from the shards.
 
     Returns one row per sequence: ``slot`` (its place in the order, without
@@ -96,7 +96,9 @@ def materialise(spark: SparkSession, docs: DataFrame, ranks: str, length: int =
     any text give no rows.  Repeated rows count each.
 
     The sequences are encoded once and written to the shared folder, which
-    fixes their numbers; one shuffle then brings them into order.
+    fixes their numbers; one shuffle then brings them into order.  At most
+    ``max_tasks`` tasks write the shards, each of them several whole ones where
+    there are more.
     """
     path = path or fresh_path(spark, "llm", "training-order")
     sequences = staged(spark, packed_sequences(docs, length, ranks, text)
@@ -120,7 +122,7 @@ def materialise(spark: SparkSession, docs: DataFrame, ranks: str, length: int =
     (sequences.withColumn("task", task).join(shifts, "task")
      .select(slot_of(F.col("row") + F.col("shift")).alias("slot"), "ids")
      .withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
-     .repartitionByRange(shards, "shard")
+     .repartitionByRange(min(shards, max_tasks), "shard")
      .select("shard", "slot", unpacked("ids").cast("string").alias("value"))
      .sortWithinPartitions("shard", "slot").select("shard", "value")
      .write.partitionBy("shard").text(path))
