@@ -16,19 +16,28 @@ from marketlens.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects; none if no labels tell good from bad."""
     model = quality.train(docs, read_table(spark, tables, "labels"), quality.GRADE, 3)
     return quality.grade_documents(docs, model, quality.GOOD).filter("kept").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
+    """Keep one document of each near-duplicate group.
+
+    Groups are those of the fingerprints' usual radius, which spares documents
+    that only resemble each other; copies with more changes stay.
+    """
     return simhash.drop_near_duplicates(spark, docs)
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
-    return decontamination.drop_contaminated(spark, docs, read_table(spark, tables, "benchmark"))
+    """Drop the documents that contain a benchmark item.
+
+    Items of fewer than five words don't count: answers such as "yes" are
+    found in any text and say nothing about a leak.
+    """
+    items = read_table(spark, tables, "benchmark").filter(common.word_count(F.col("text")) >= decontamination.SHINGLE)
+    return decontamination.drop_contaminated(spark, docs, items)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
