@@ -11,7 +11,6 @@ apart, by digest alone.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 

@@ -10,7 +10,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marketlens.llm import personal_data, quality, queries, training_order
